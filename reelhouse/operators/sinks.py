@@ -58,7 +58,7 @@ def select_partition(df: DataFrame, spec: TableSpec, col: str, value) -> DataFra
     return df.where(cond).select(*spec.column_names)
 
 
-def jdbc_column_types(spec: TableSpec, text_type: str = "VARCHAR(32672)") -> str:
+def jdbc_column_types(spec: TableSpec, text_type: str = "VARCHAR(4000)") -> str:
     """Column types for creating the target table from a spec."""
     types = []
     for c in spec.columns:
@@ -72,18 +72,22 @@ def jdbc_column_types(spec: TableSpec, text_type: str = "VARCHAR(32672)") -> str
 
 
 def sink_jdbc_chunked(df: DataFrame, url: str, table: str, spec: TableSpec,
-                      batch_rows: int = 500_000, properties: dict | None = None) -> None:
+                      batch_rows: int = 500_000, properties: dict | None = None,
+                      declare_types: bool = True) -> None:
     """Empty a database table, keeping its definition, and append ``df`` in bounded batches.
 
-    The table is created from the spec if it does not exist.  Spark's JDBC
+    The table is created from the spec if it does not exist (with the
+    dialect's own types when ``declare_types`` is off: Derby binds NULL text
+    as CLOB, so its text columns must be CLOB).  Spark's JDBC
     writer truncates the existing table (``truncate``), then every task
     inserts its rows in batches of at most ``batch_rows`` statements.  A
     failing batch fails the write.
     """
     props = dict(properties or {})
+    if declare_types:
+        props["createTableColumnTypes"] = jdbc_column_types(spec)
     empty = df.sparkSession.createDataFrame([], spec.ddl)
-    (empty.write.format("jdbc").options(url=url, dbtable=table, **props)
-        .option("createTableColumnTypes", jdbc_column_types(spec)).mode("ignore").save())
+    empty.write.format("jdbc").options(url=url, dbtable=table, **props).mode("ignore").save()
     (df.select(*spec.column_names).write.format("jdbc").options(url=url, dbtable=table, **props)
         .option("truncate", "true").option("batchsize", str(batch_rows))
         .option("isolationLevel", "READ_COMMITTED")

@@ -27,6 +27,7 @@ from reelhouse.plans.model import PRINCIPALS, TABLE_BY_NAME
 from reelhouse.plans.loads import Workspace
 from reelhouse.plans.validation import LoadError, validate_load
 from reelhouse.session import new_run_id
+from reelhouse.sources.snapshot import file_listing
 from reelhouse.sources.tsv import TSV_OPTIONS, string_schema
 
 COMMIT_SCHEMA = "batch_id bigint, path string, rows bigint"
@@ -110,11 +111,21 @@ def stream_source(spark: SparkSession, fmt: str, path: str, max_files_per_trigge
     """The principals dump as a stream of text rows, one or more files per batch."""
     schema = string_schema(PRINCIPALS.columns)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if _is_file(spark, path):
+        # A file source streams folders: take the file's folder, filtered to its name.
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
     if fmt == "parquet":
         return reader.parquet(path)
     return reader.options(**TSV_OPTIONS).csv(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    listed = file_listing(spark, [path]).select("path").limit(2).collect()
+    return len(listed) == 1 and listed[0].path.rstrip("/").endswith("/" + path.rstrip("/").rpartition("/")[2])
+
+
 def run_stream_load(spark: SparkSession, source: DataFrame, titles: DataFrame, names: DataFrame,
                     out_path: str, checkpoint: str) -> PrincipalsStreamLoad:
     """Consume everything available now, then stop; rerunning resumes from ``checkpoint``."""
