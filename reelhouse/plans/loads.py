@@ -88,7 +88,7 @@ def report_frame(spark: SparkSession, entries: list[Entry]) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def refresh(ws: Workspace, parallelism: int = 4) -> list[Entry]:
+def refresh(ws: Workspace, parallelism: int = 8) -> list[Entry]:
     """Rebuild all eleven tables from one snapshot and publish them as one version.
 
     Steps: check the snapshot is complete; stage every dump once as typed

@@ -10,6 +10,7 @@ give identical warehouse tables.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -230,32 +231,40 @@ def snapshot_manifest(snapshot: Snapshot) -> DataFrame:
             .orderBy("pos").select("dataset", "table_name", "num_rows", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes")))
 
 
-def stage_snapshot(snapshot: Snapshot, stage_path: str) -> tuple[StagedSnapshot, DataFrame]:
+def stage_snapshot(snapshot: Snapshot, stage_path: str, parallelism: int = 8) -> tuple[StagedSnapshot, DataFrame]:
     """Land every dump once as typed Parquet under ``stage_path``.
 
     Each dump is read and written in a single pass; the violation counts
-    of its typed fields are observed on the same pass.  If any field fails
-    its read the stage fails and the staged copy is never marked complete,
-    so no reader takes it.  Returns the staged snapshot and a report of
-    (table_name, rows_staged).
+    of its typed fields are observed on the same pass.  The dumps are
+    independent, so several are staged at once.  A TSV dump is one task
+    per gzip file, so its rows are spread over the cluster before they are
+    parsed.  If any field fails its read the stage fails and the staged
+    copy is never marked complete, so no reader takes it.  Returns the
+    staged snapshot and a report of (table_name, rows_staged).
     """
     snapshot.require_complete()
     spark = snapshot.spark
     stage_path = stage_path.rstrip("/")
-    report = []
-    for d in snapshot.datasets:
+
+    def stage_one(d: RawDataset) -> tuple[str, int, dict]:
         text = snapshot.text(d.table)
+        if snapshot.location(d.table)[0] == "tsv":
+            text = text.repartition(spark.sparkContext.defaultParallelism)
         flags = cast_flags(d, text)
         obs = Observation(f"stage_{d.table}")
         metrics = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(flag).alias(f.name) for f, flag in flags]
-        observed = text.observe(obs, *metrics)
-        typed = observed.select([parse_field(F.col(f.name), f)[0].alias(f.name) for f in d.fields])
+        typed = text.observe(obs, *metrics).select(
+            [parse_field(F.col(f.name), f)[0].alias(f.name) for f in d.fields])
         typed.write.mode("errorifexists").parquet(f"{stage_path}/{d.table}")
         got = obs.get
-        bad = {f.name: got[f.name] for f, _ in flags if got[f.name]}
-        if bad:
-            raise SnapshotError(f"{d.table} fails its typed read: {bad}; nothing staged")
-        report.append((d.table, int(got["_rows"])))
+        return d.table, int(got["_rows"]), {f.name: got[f.name] for f, _ in flags if got[f.name]}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(stage_one, snapshot.datasets))
+    bad = {table: errs for table, _, errs in results if errs}
+    if bad:
+        raise SnapshotError(f"fields fail their typed read: {bad}; nothing staged")
+    report = [(table, rows) for table, rows, _ in results]
     result = spark.createDataFrame(report, "table_name string, rows_staged bigint")
     result.coalesce(1).write.mode("errorifexists").json(f"{stage_path}/_complete")
     return StagedSnapshot(spark, stage_path, snapshot.datasets), result
