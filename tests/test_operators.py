@@ -119,3 +119,16 @@ def test_partition_null_and_empty_are_distinct(spark, root_factory):
     assert [tuple(r) for r in select_partition(stored, spec, "p", "").collect()] == [("b", "")]
     plan = select_partition(stored, spec, "p", None)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnull(p_p" in plan
+
+
+def test_hot_keys_take_the_broadcast_path(spark):
+    from reelhouse.operators.integrity import hot_keys, mark_orphans
+    rows = [("hot", i) for i in range(300)] + [("gone", i) for i in range(200)] + \
+           [("a", 1), ("b", 2), (None, 3), ("x", 4)]
+    child = spark.createDataFrame(rows, "k string, v int")
+    parent = spark.createDataFrame([("hot",), ("a",), ("b",)], "k string")
+    assert sorted(r._hot_key for r in hot_keys(child, "k", max_hot_keys=4, min_rows=100).collect()) == ["gone", "hot"]
+    marked, flags = mark_orphans(child, [KeyRule("k", parent, "k")], min_hot_rows=100)
+    got = sorted((r.k or "", r.v, r[flags[0]]) for r in marked.collect())
+    expected = sorted((k or "", v, k is not None and k not in ("hot", "a", "b")) for k, v in rows)
+    assert got == expected
