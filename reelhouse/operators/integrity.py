@@ -99,9 +99,26 @@ def prune_orphans(child: DataFrame, rules: list[KeyRule]) -> DataFrame:
 
 
 def orphan_rows(child: DataFrame, rules: list[KeyRule]) -> DataFrame:
-    """One row of counts, ``orphans{i}`` per rule: present keys with no parent."""
-    marked, flags = mark_orphans(child, rules)
-    return marked.agg(*[F.count_if(F.col(f)).alias(f"orphans{i}") for i, f in enumerate(flags)])
+    """One row of counts, ``orphans{i}`` per rule: rows whose present key has no parent.
+
+    Counting needs no row-level join: the child is counted per key
+    map-side first, so a key held by millions of rows becomes one row per
+    task, and only distinct keys meet the parent's distinct keys.  No
+    single key can overload a task, whatever the skew.
+    """
+    counts = []
+    for i, rule in enumerate(rules):
+        per_key = (child.where(F.col(rule.column).isNotNull())
+                   .groupBy(F.col(rule.column).alias("_ck")).agg(F.count(F.lit(1)).alias("_cn")))
+        parents = (rule.parent.select(F.col(rule.parent_column).alias("_ck")).where(F.col("_ck").isNotNull())
+                   .distinct().withColumn("_found", F.lit(True)))
+        counts.append(per_key.join(parents, "_ck", "left")
+                      .agg(F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_cn"))), F.lit(0))
+                           .cast("bigint").alias("_orphans"))
+                      .select(F.lit(i).alias("_rule"), "_orphans"))
+    both = reduce(DataFrame.unionByName, counts)
+    return both.agg(*[F.sum(F.when(F.col("_rule") == i, F.col("_orphans"))).cast("bigint").alias(f"orphans{i}")
+                      for i in range(len(rules))])
 
 
 def missing_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
