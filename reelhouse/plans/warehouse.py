@@ -60,12 +60,16 @@ class Warehouse:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def current(self) -> tuple[int, dict[str, Entry]]:
-        """The newest committed version and its tables (version 0 when empty)."""
-        commits = self.commits()
-        rows = commits.where(F.col("version") == commits.agg(F.max("version")).scalar()).collect()
-        if not rows:
+        """The newest committed version and its tables (version 0 when empty).
+
+        The commit log holds one small row per table and version, so it is
+        read whole in one job.
+        """
+        every = self.commits().collect()
+        if not every:
             return 0, {}
-        version = rows[0].version
+        version = max(r.version for r in every)
+        rows = [r for r in every if r.version == version]
         return version, {
             r.table_name: Entry(r.table_name, r.path, r.partition_column, r.snapshot,
                                 r.num_rows, r.rows_pruned, r.rows_written)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.utils import AnalysisException
 
 from reelhouse.functions.casts import missing_to_null, parse_field
@@ -132,9 +133,10 @@ def run_stream_load(spark: SparkSession, source: DataFrame, titles: DataFrame, n
     load = PrincipalsStreamLoad(spark, titles, names, out_path)
     q = (source.writeStream.foreachBatch(load.process)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise LoadError(str(q.exception()))
+    try:
+        q.awaitTermination()
+    except StreamingQueryException as exc:
+        raise LoadError(f"streaming load stopped: {exc}") from exc
     return load
 
 
