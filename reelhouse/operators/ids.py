@@ -26,11 +26,10 @@ def sorted_with_positions(df: DataFrame, order: list[str], path: str) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def assign_ids(df: DataFrame, order: list[str], path: str, id_col: str = "id") -> DataFrame:
-    """Number the rows of ``df`` 1..n in ascending ``order``, NULLs first.
+def global_positions(df: DataFrame, order: list[str], path: str) -> DataFrame:
+    """``df`` with ``_pos``, each row's 0-based position in ascending ``order``.
 
-    Equal rows get consecutive ids.  ``path`` is a new folder in shared
-    storage that holds the sorted copy.
+    ``path`` is a new folder in shared storage that holds the sorted copy.
     """
     staged = sorted_with_positions(df, order, path)
     part = F.shiftright(F.col("_row"), _POSITION_BITS)
@@ -42,4 +41,13 @@ def assign_ids(df: DataFrame, order: list[str], path: str, id_col: str = "id") -
     )
     local = F.col("_row").bitwiseAND((1 << _POSITION_BITS) - 1)
     return (staged.join(F.broadcast(offsets), part == F.col("_part"))
-            .select((F.col("_offset") + local + 1).alias(id_col), *df.columns))
+            .select((F.col("_offset") + local).alias("_pos"), *df.columns))
+
+
+def assign_ids(df: DataFrame, order: list[str], path: str, id_col: str = "id") -> DataFrame:
+    """Number the rows of ``df`` 1..n in ascending ``order``, NULLs first.
+
+    Equal rows get consecutive ids.  ``path`` is a new folder in shared
+    storage that holds the sorted copy.
+    """
+    return global_positions(df, order, path).select((F.col("_pos") + 1).alias(id_col), *df.columns)

@@ -135,6 +135,19 @@ class Warehouse:
             .write.mode("errorifexists").json(f"{self.root}/_versions/v{new:012d}"))
         return new
 
+    def columns(self, name: str) -> list[str]:
+        """A table's column names in declared order."""
+        return list(self.specs[name].column_names)
+
+    def create_missing(self) -> list[str]:
+        """Publish an empty, typed folder for every declared table the current
+        version lacks (``CREATE TABLE IF NOT EXISTS``); returns their names."""
+        _, entries = self.current()
+        absent = [n for n in self.specs if n not in entries]
+        if absent:
+            self.commit([Entry(n, self.write_empty(n), rows_written=0) for n in absent])
+        return absent
+
     def write_empty(self, name: str) -> str:
         """An empty folder of a table that keeps its columns and types."""
         spec = self.specs[name]

@@ -132,3 +132,19 @@ def test_hot_keys_take_the_broadcast_path(spark):
     got = sorted((r.k or "", r.v, r[flags[0]]) for r in marked.collect())
     expected = sorted((k or "", v, k is not None and k not in ("hot", "a", "b")) for k, v in rows)
     assert got == expected
+
+
+def test_slice_rows(spark):
+    from reelhouse.operators.profile import slice_rows
+    df = spark.createDataFrame([(i,) for i in range(20)], "k int").repartition(3)
+    assert [r.k for r in slice_rows(df, ["k"], 5, 4).collect()] == [5, 6, 7, 8]
+
+
+def test_create_missing_tables_keeps_types(spark, root):
+    from reelhouse.plans.model import TABLE_BY_NAME
+    from reelhouse.plans.warehouse import Warehouse
+    wh = Warehouse(spark, root, TABLE_BY_NAME)
+    assert len(wh.create_missing()) == 11 and wh.create_missing() == []
+    t = wh.table("title_ratings")
+    assert t.count() == 0 and t.dtypes == [("tconst", "string"), ("average_rating", "decimal(3,1)"), ("num_votes", "int")]
+    assert wh.columns("title_akas")[0] == "id"
