@@ -18,7 +18,7 @@ from reelhouse.operators.integrity import enum_bad_values, missing_keys, orphan_
 from reelhouse.plans.build import build, conform
 from reelhouse.plans.loads import Workspace
 from reelhouse.plans.model import FOREIGN_KEYS, TABLES, foreign_keys_of
-from reelhouse.plans.validation import metrics
+from reelhouse.plans.validation import metrics_frame
 from reelhouse.sources.snapshot import raw_cast_violations as cast_violation_rows
 from reelhouse.sources.snapshot import require_castable
 
@@ -38,7 +38,7 @@ def _order(df: DataFrame, pairs: list[tuple[str, ...]], cols: list[str]) -> Data
 
 
 def _all_metrics(ws: Workspace) -> DataFrame:
-    return metrics(ws.snapshot, [t.name for t in TABLES], include_casts=False)
+    return metrics_frame(ws.spark, ws.snapshot, [t.name for t in TABLES], include_casts=False)
 
 
 def check_not_null(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
@@ -76,7 +76,8 @@ def check_enum_domains(spark: SparkSession, snapshot_dir: str, root: str | None
     """Values outside the closed title type, genre and category lists."""
     ws = _typed_workspace(spark, snapshot_dir, root)
     tables = [t for t in TABLES if t.enumerated]
-    counts = metrics(ws.snapshot, [t.name for t in tables], include_casts=False).where(F.col("metric") == "enum")
+    counts = metrics_frame(spark, ws.snapshot, [t.name for t in tables], include_casts=False) \
+        .where(F.col("metric") == "enum")
     distinct = reduce(DataFrame.unionByName, [enum_bad_values(build(t.name, ws.snapshot), t) for t in tables])
     out = (counts.select("table_name", "column_name", F.col("value").alias("violations"))
            .join(distinct, ["table_name", "column_name"]))
@@ -172,7 +173,7 @@ def validate_snapshot(spark: SparkSession, snapshot_dir: str, root: str | None =
     """
     ws = Workspace.for_snapshot(spark, snapshot_dir, root)
     ws.snapshot.require_complete()
-    m = metrics(ws.snapshot, [t.name for t in TABLES], include_casts=True)
+    m = metrics_frame(spark, ws.snapshot, [t.name for t in TABLES], include_casts=True)
     rule = (F.when(F.col("metric") == "nulls", "not_null")
             .when(F.col("metric") == "pk_violation", "primary_key")
             .when(F.col("metric") == "unique_duplicate", "unique")

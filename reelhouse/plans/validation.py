@@ -1,15 +1,16 @@
-"""Every rule a refresh enforces, computed as one distributed job.
+"""Every rule a refresh enforces, as a set of small distributed aggregates.
 
 Per built table one grouped aggregate yields all its per-row and key rules
 (:func:`reelhouse.operators.integrity.table_metrics`); the two foreign
-keys whose orphans fail a load add one marker join each; the typed read of
-every raw field adds one aggregate per dump.  Everything is unioned into a
-long frame of (table_name, metric, column_name, value) rows and collected
-once: the result has a few dozen rows whatever the data size.
+keys whose orphans fail a load add one per-key count each; the typed read
+of every raw field adds one aggregate per dump.  Each yields a few rows of
+(table_name, metric, column_name, value); they run as concurrent jobs and
+their rows are gathered: a few dozen rows whatever the data size.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -55,8 +56,8 @@ def fail_key_metrics(src, name: str, built: dict[str, DataFrame]) -> DataFrame |
                              f"stack({len(keys)}, {stack}) AS (column_name, value)")
 
 
-def metrics(src, tables: list[str], include_casts: bool = True) -> DataFrame:
-    """Long frame of every rule's count for the given tables.
+def metric_frames(src, tables: list[str], include_casts: bool = True) -> list[DataFrame]:
+    """One small frame of (table_name, metric, column_name, value) rows per aggregate.
 
     Cast counts come from the raw text when ``src`` is a raw snapshot; a
     staged copy has already passed them.
@@ -75,12 +76,32 @@ def metrics(src, tables: list[str], include_casts: bool = True) -> DataFrame:
         frames.append(cast_violation_counts(src, raw)
                       .select("table_name", F.lit("cast").alias("metric"), "column_name",
                               F.col("violations").alias("value")))
-    return reduce(DataFrame.unionByName, frames)
+    return frames
+
+
+def metrics(src, tables: list[str], include_casts: bool = True) -> DataFrame:
+    """Long frame of every rule's count for the given tables, as one lazy plan."""
+    return reduce(DataFrame.unionByName, metric_frames(src, tables, include_casts))
+
+
+def collect_metrics(src, tables: list[str], include_casts: bool = True,
+                    parallelism: int = 8) -> dict[tuple[str, str, str], int]:
+    """Every rule's count, the aggregates running as concurrent jobs.
+
+    Each aggregate returns a handful of rows; running them side by side
+    lets small tables finish while large ones still scan.
+    """
+    frames = metric_frames(src, tables, include_casts)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(lambda f: f.collect(), frames))
+    return {(r.table_name, r.metric, r.column_name): int(r.value) for rows in parts for r in rows}
 
 
-def collect_metrics(src, tables: list[str], include_casts: bool = True) -> dict[tuple[str, str, str], int]:
-    rows = metrics(src, tables, include_casts).collect()
-    return {(r.table_name, r.metric, r.column_name): int(r.value) for r in rows}
+def metrics_frame(spark, src, tables: list[str], include_casts: bool = True) -> DataFrame:
+    """The collected counts of :func:`collect_metrics` as a small DataFrame."""
+    found = collect_metrics(src, tables, include_casts)
+    return spark.createDataFrame([(t, m, c, v) for (t, m, c), v in found.items()],
+                                 "table_name string, metric string, column_name string, value bigint")
 
 
 def load_scope(name: str) -> list[str]:
@@ -110,7 +131,7 @@ def validate_load(src, name: str) -> dict[tuple[str, str, str], int]:
 
 
 def validate_all(src) -> dict[tuple[str, str, str], int]:
-    """Every rule of every table in one job; raise :class:`LoadError` on any violation."""
+    """Every rule of every table; raise :class:`LoadError` on any violation."""
     names = [t.name for t in TABLES]
     found = collect_metrics(src, names)
     bad = violations_of(found, names)
