@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import cut_only, too_long
+from reelhouse.operators.joins import MIN_HOT_ROWS, lookup
 from reelhouse.specs import TableSpec
 
 
@@ -28,63 +29,24 @@ class KeyRule:
     parent_column: str
 
 
-# A key is hot when it is among the MAX_HOT_KEYS most frequent keys (which
-# bounds the broadcast) and holds at least MIN_HOT_ROWS rows.  Keys beyond
-# that still take the shuffle join, so every row is checked either way.
-# Hot rows are spread over SPREAD join keys.
-MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 10_000
-SPREAD = 1024
-
-
-def hot_keys(child: DataFrame, column: str, max_hot_keys: int = MAX_HOT_KEYS,
-             min_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """The most frequent keys of ``column`` with at least ``min_rows`` rows.
-
-    Counted map-side first, so a key repeated in millions of rows costs one
-    row per task; the top ``max_hot_keys`` are taken without a full sort.
-    At most ``max_hot_keys`` keys qualify, whatever the data.
-    """
-    counts = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_hot_key")).agg(
-        F.count(F.lit(1)).alias("_hot_rows"))
-    return (counts.where(F.col("_hot_rows") >= min_rows)
-            .orderBy(F.col("_hot_rows").desc(), F.col("_hot_key")).limit(max_hot_keys).select("_hot_key"))
-
-
 def mark_orphans(child: DataFrame, rules: list[KeyRule], min_hot_rows: int = MIN_HOT_ROWS) -> tuple[DataFrame, list[str]]:
     """Add one boolean column per rule: the row's key is present and has no parent.
 
-    Each rule is a left outer equi-join against the parent's distinct keys
-    carrying a marker, so a NULL child key simply finds no match and is
-    never an orphan (``left_semi`` would drop it, and ``NOT IN`` would
-    return nothing once a NULL appears).
-
-    One key may hold a large share of all child rows (a prolific presenter,
-    a long-running series).  Such hot keys are found first (at most
-    ``MAX_HOT_KEYS``, so broadcasting them is safe); their parent check is
-    a broadcast join done where the rows are, and their rows are given one
-    of ``SPREAD`` different join keys, so the shuffle join spreads them over
-    many tasks instead of sending them all to one.  The spread value is a
-    hash of the row, so a recomputed task gets the same value.
+    Each rule is a left lookup of a presence marker in the parent's
+    distinct keys, so a NULL child key simply finds no match and is never
+    an orphan (``left_semi`` would drop it, and ``NOT IN`` would return
+    nothing once a NULL appears).  The lookup keeps a hot key from
+    overloading one task (:func:`reelhouse.operators.joins.lookup`).
     """
     out = child
     flags = []
-    row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
     for i, rule in enumerate(rules):
-        k, salt, hit, hot_hit, flag = f"_pk{i}", f"_salt{i}", f"_hit{i}", f"_hot_hit{i}", f"_orphan{i}"
-        parent_keys = rule.parent.select(F.col(rule.parent_column).alias(k)).where(F.col(k).isNotNull())
-        hot = hot_keys(child, rule.column, min_rows=min_hot_rows)
-        hot_marked = (hot.join(parent_keys, F.col("_hot_key") == F.col(k), "left")
-                      .groupBy("_hot_key").agg(F.max(F.col(k).isNotNull()).alias(hot_hit)))
-        out = (out.join(F.broadcast(hot_marked), F.col(rule.column) == F.col("_hot_key"), "left")
-               .drop("_hot_key")
-               .withColumn(salt, F.when(F.col(hot_hit).isNotNull(), F.pmod(row_hash, F.lit(SPREAD)))
-                           .otherwise(F.lit(0))))
-        keys = parent_keys.select(k, F.lit(0).alias(f"_psalt{i}")).distinct().withColumn(hit, F.lit(True))
-        out = (out.join(keys, (F.col(rule.column) == F.col(k)) & (F.col(salt) == F.col(f"_psalt{i}")), "left")
-               .withColumn(flag, F.col(rule.column).isNotNull()
-                           & ~F.coalesce(F.col(hot_hit), F.col(hit).isNotNull()))
-               .drop(k, f"_psalt{i}", hit, hot_hit, salt))
+        present, flag = f"_present{i}", f"_orphan{i}"
+        keys = (rule.parent.select(F.col(rule.parent_column).alias("_key")).where(F.col("_key").isNotNull())
+                .distinct().withColumn("_found", F.lit(True)))
+        out = (lookup(out, rule.column, keys, "_key", {"_found": present}, min_hot_rows, tag=str(i))
+               .withColumn(flag, F.col(rule.column).isNotNull() & F.col(present).isNull())
+               .drop(present))
         flags.append(flag)
     return out, flags
 

@@ -1,0 +1,64 @@
+"""Lookup joins that stay balanced when one key holds a large share of the rows.
+
+A fact table often refers to one dimension row far more than to any other
+(a prolific presenter, a long-running daily series).  In a plain shuffle
+join every row of that key lands in one task.  Here the most frequent
+child keys are found first; their dimension rows (at most
+``MAX_HOT_KEYS``, so broadcasting them is safe whatever the data) are
+joined where the child rows already are, and the child rows of those keys
+get one of ``SPREAD`` different shuffle keys, so the shuffle join spreads
+them over many tasks.  Every other key takes the ordinary shuffle join.
+The spread value is a hash of the row, so a recomputed task gets the same
+value after an executor is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it is among the MAX_HOT_KEYS most frequent keys (which
+# bounds the broadcast) and holds at least MIN_HOT_ROWS rows.  Keys beyond
+# that still take the shuffle join, so every row is matched either way.
+MAX_HOT_KEYS = 1000
+MIN_HOT_ROWS = 10_000
+SPREAD = 1024
+
+
+def hot_keys(child: DataFrame, column: str, max_hot_keys: int = MAX_HOT_KEYS,
+             min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """The most frequent keys of ``column`` with at least ``min_rows`` rows.
+
+    Counted map-side first, so a key repeated in millions of rows costs one
+    row per task; the top ``max_hot_keys`` are taken without a full sort.
+    """
+    counts = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_hot_key")).agg(
+        F.count(F.lit(1)).alias("_hot_rows"))
+    return (counts.where(F.col("_hot_rows") >= min_rows)
+            .orderBy(F.col("_hot_rows").desc(), F.col("_hot_key")).limit(max_hot_keys).select("_hot_key"))
+
+
+def lookup(child: DataFrame, column: str, dim: DataFrame, dim_column: str, fields: dict[str, str],
+           min_hot_rows: int = MIN_HOT_ROWS, tag: str = "") -> DataFrame:
+    """Left join ``child`` to a dimension whose ``dim_column`` is unique.
+
+    ``fields`` maps dimension columns to the names they get on the child.
+    A child row whose key is NULL or absent gets NULL fields.
+    """
+    t = f"_{tag}" if tag else ""
+    dk, hk, hot_flag, salt, dsalt = f"_dk{t}", f"_hk{t}", f"_hot{t}", f"_salt{t}", f"_dsalt{t}"
+    src = {f: f"_src{t}_{i}" for i, f in enumerate(fields)}
+    dim_sel = dim.select(F.col(dim_column).alias(dk), *[F.col(f).alias(src[f]) for f in fields])
+    hot = hot_keys(child, column, min_rows=min_hot_rows)
+    hot_dim = (hot.join(dim_sel, F.col("_hot_key") == F.col(dk), "left")
+               .select(F.col("_hot_key").alias(hk), F.lit(True).alias(hot_flag),
+                       *[F.col(src[f]).alias(f"_h{src[f]}") for f in fields]))
+    row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
+    out = (child.join(F.broadcast(hot_dim), F.col(column) == F.col(hk), "left").drop(hk)
+           .withColumn(salt, F.when(F.col(hot_flag), F.pmod(row_hash, F.lit(SPREAD))).otherwise(F.lit(0))))
+    cold = dim_sel.withColumn(dsalt, F.lit(0))
+    out = out.join(cold, (F.col(column) == F.col(dk)) & (F.col(salt) == F.col(dsalt)), "left")
+    picked = {name: F.when(F.col(hot_flag), F.col(f"_h{src[f]}")).otherwise(F.col(src[f]))
+              for f, name in fields.items()}
+    return (out.withColumns(picked)
+            .drop(dk, dsalt, salt, hot_flag, *src.values(), *[f"_h{v}" for v in src.values()]))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import lookup
 from reelhouse.operators.profile import (
     global_max_per_row,
     key_coverage as coverage,
@@ -153,9 +154,11 @@ def episode_hierarchy(spark: SparkSession, snapshot_dir: str, root: str | None =
     episodes = loaded_rows(ws, "title_episode")
     titles = loaded_rows(ws, "title_basics", validate=False)
     own = titles.select("tconst", F.col("primary_title").alias("episode_title"))
-    series = titles.select(F.col("tconst").alias("parent_tconst"), F.col("primary_title").alias("series_title"),
-                           F.col("title_type").alias("series_type"))
-    return (episodes.join(own, "tconst").join(series, "parent_tconst")
+    # One series can own a large share of all episodes: the series lookup
+    # keeps its rows spread over many tasks.
+    with_series = lookup(episodes, "parent_tconst", titles, "tconst",
+                         {"primary_title": "series_title", "title_type": "series_type"})
+    return (with_series.join(own, "tconst")
             .select("tconst", "episode_title", "parent_tconst", "series_title", "series_type",
                     "season_number", "episode_number"))
 

@@ -122,7 +122,8 @@ def test_partition_null_and_empty_are_distinct(spark, root_factory):
 
 
 def test_hot_keys_take_the_broadcast_path(spark):
-    from reelhouse.operators.integrity import hot_keys, mark_orphans
+    from reelhouse.operators.integrity import mark_orphans
+    from reelhouse.operators.joins import hot_keys
     rows = [("hot", i) for i in range(300)] + [("gone", i) for i in range(200)] + \
            [("a", 1), ("b", 2), (None, 3), ("x", 4)]
     child = spark.createDataFrame(rows, "k string, v int")
@@ -148,3 +149,15 @@ def test_create_missing_tables_keeps_types(spark, root):
     t = wh.table("title_ratings")
     assert t.count() == 0 and t.dtypes == [("tconst", "string"), ("average_rating", "decimal(3,1)"), ("num_votes", "int")]
     assert wh.columns("title_akas")[0] == "id"
+
+
+def test_lookup_matches_plain_join_with_hot_keys(spark):
+    from reelhouse.operators.joins import lookup
+    rows = [("s1", i) for i in range(300)] + [("s2", i) for i in range(5)] + [(None, 1), ("zz", 2)]
+    child = spark.createDataFrame(rows, "k string, v int")
+    dim = spark.createDataFrame([("s1", "Big Show", "tvSeries"), ("s2", "Small", "movie")], "k string, t string, y string")
+    got = lookup(child, "k", dim, "k", {"t": "title", "y": "kind"}, min_hot_rows=100)
+    assert got.columns == ["k", "v", "title", "kind"]
+    plain = child.join(dim.withColumnsRenamed({"k": "dk", "t": "title", "y": "kind"}),
+                       F.col("k") == F.col("dk"), "left").drop("dk")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
