@@ -99,3 +99,28 @@ def test_refresh_is_repeatable(spark, golden_dir, published):
     refresh(ws)
     after = {t: sorted(map(tuple, ws.warehouse.table(t).collect()), key=repr) for t in EXPECTED_COUNTS}
     assert before == after
+
+
+def test_delete_cascades_when_nothing_blocks(spark, published):
+    from pyspark.sql import functions as F
+
+    from reelhouse.plans.publishing import delete_with_fk_actions
+    ws, _ = published
+    report = {(r.child_table, r.child_column): (r.referencing_rows, r.blocks)
+              for r in delete_with_fk_actions(ws.warehouse, "title_basics", F.col("tconst") == "tt5").collect()}
+    assert report[("title_episode", "tconst")] == (1, False)
+    assert not any(b for _, b in report.values())
+    assert [r.tconst for r in ws.warehouse.table("title_episode").collect()] == ["tt3"]
+    assert ws.warehouse.table("title_basics").count() == 4
+
+
+def test_delete_refused_by_no_action_key(spark, published):
+    from pyspark.sql import functions as F
+
+    from reelhouse.plans.publishing import delete_with_fk_actions
+    ws, _ = published
+    before = ws.warehouse.current()
+    report = {(r.child_table, r.child_column): (r.referencing_rows, r.blocks)
+              for r in delete_with_fk_actions(ws.warehouse, "title_basics", F.col("tconst") == "tt1").collect()}
+    assert report[("title_akas", "tconst")] == (2, True)
+    assert ws.warehouse.current() == before
