@@ -8,13 +8,14 @@ of a table in a single grouped aggregate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.integrity import KeyRule, check_columns as columns_diff
-from reelhouse.operators.integrity import enum_bad_values, missing_keys, orphan_rows, prune_orphans
+from reelhouse.operators.integrity import enum_bad_values, mark_orphans, missing_keys
 from reelhouse.plans.build import build, conform
 from reelhouse.plans.loads import Workspace
 from reelhouse.plans.model import FOREIGN_KEYS, TABLES, foreign_keys_of
@@ -105,10 +106,10 @@ def check_max_lengths(spark: SparkSession, snapshot_dir: str, root: str | None =
 def check_foreign_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Orphan rows of each foreign key before pruning and in the rows written.
 
-    Orphans are counted per key map-side and then matched against the
-    parent's distinct keys (:func:`orphan_rows`), once on the built rows and
-    once on the rows the load keeps: prune keys keep none, fail keys keep
-    theirs (and fail the load).
+    Per child table one plan marks every foreign key with a skew-safe
+    lookup in the built parent's keys; orphans after pruning are counted
+    among the rows the prune keys keep, so fail keys keep theirs (and fail
+    the load) and prune keys none.  The child tables run as concurrent jobs.
     """
     ws = _typed_workspace(spark, snapshot_dir, root)
     parents = {n: build(n, ws.snapshot) for n in ("title_basics", "name_basics")}
@@ -116,26 +117,23 @@ def check_foreign_keys(spark: SparkSession, snapshot_dir: str, root: str | None
     for child in dict.fromkeys(fk.child_table for fk in FOREIGN_KEYS):
         fks = foreign_keys_of(child)
         rules = [KeyRule(fk.child_column, parents[fk.parent_table], fk.parent_column) for fk in fks]
-        built = build(child, ws.snapshot)
-        kept = prune_orphans(built, [r for fk, r in zip(fks, rules) if fk.on_orphan == "prune"])
-        before = orphan_rows(built, rules).select(*[F.col(f"orphans{i}").alias(f"b{i}") for i in range(len(fks))])
-        after = orphan_rows(kept, rules).select(*[F.col(f"orphans{i}").alias(f"a{i}") for i in range(len(fks))])
-        both = _side_by_side(before, after)
+        marked, flags = mark_orphans(build(child, ws.snapshot), rules)
+        prune = [f for fk, f in zip(fks, flags) if fk.on_orphan == "prune"]
+        kept = reduce(lambda a, b: a & b, [~F.col(f) for f in prune]) if prune else F.lit(True)
+        agg = marked.agg(*[x for i, f in enumerate(flags) for x in (
+            F.count_if(F.col(f)).alias(f"b{i}"), F.count_if(F.col(f) & kept).alias(f"a{i}"))])
         stack = ", ".join(f"'{fk.child_column}', '{fk.parent_table}', '{fk.on_orphan}', b{i}, a{i}"
                           for i, fk in enumerate(fks))
-        frames.append(both.selectExpr(
+        frames.append(agg.selectExpr(
             f"'{child}' AS child_table",
             f"stack({len(fks)}, {stack}) AS (child_column, parent_table, on_orphan, orphans_before, orphans_after)"))
-    out = reduce(DataFrame.unionByName, frames)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        parts = list(pool.map(lambda f: f.collect(), frames))
+    out = spark.createDataFrame([r for rows in parts for r in rows], frames[0].schema)
     pairs = [(fk.child_table, fk.child_column) for fk in FOREIGN_KEYS]
     return _order(out, pairs, ["child_table", "child_column"])
 
 
-def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Two one-row frames as one row, joined on a constant key."""
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def orphan_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Distinct present child key values without a parent row, per foreign key."""
     ws = _typed_workspace(spark, snapshot_dir, root)
