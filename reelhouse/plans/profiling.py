@@ -17,6 +17,7 @@ from reelhouse.operators.profile import (
     slice_bounds,
 )
 from reelhouse.plans.loads import Workspace, loaded_rows
+from reelhouse.plans.validation import validate_loads
 from reelhouse.sources.tsv import scan_tsv_inferred as scan_inferred
 
 
@@ -56,9 +57,10 @@ def max_runtime_per_title(spark: SparkSession, snapshot_dir: str, root: str | No
 def title_relationship_cardinality(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Ratings (0..1) and principal credits (0..n) per title, checked against expectations."""
     ws = _ws(spark, snapshot_dir, root)
-    titles = loaded_rows(ws, "title_basics")
-    ratings = loaded_rows(ws, "title_ratings")
-    principals = loaded_rows(ws, "title_principals")
+    validate_loads(ws.snapshot, ["title_basics", "title_ratings", "title_principals"])
+    titles = loaded_rows(ws, "title_basics", validate=False)
+    ratings = loaded_rows(ws, "title_ratings", validate=False)
+    principals = loaded_rows(ws, "title_principals", validate=False)
     return relationship_cardinality(titles, "tconst", ratings, "tconst", "ratings", 1).unionByName(
         relationship_cardinality(titles, "tconst", principals, "tconst", "principals", None))
 
@@ -138,10 +140,11 @@ def scan_tsv_inferred(spark: SparkSession, snapshot_dir: str, root: str | None =
 def crew_union_dedup(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Directors and writers from the crew lists and from principals, each pair once."""
     ws = _ws(spark, snapshot_dir, root)
-    principals = loaded_rows(ws, "title_principals")
+    validate_loads(ws.snapshot, ["title_principals", "title_directors", "title_writers"])
+    principals = loaded_rows(ws, "title_principals", validate=False)
     parts = []
     for role, table in (("director", "title_directors"), ("writer", "title_writers")):
-        parts.append(loaded_rows(ws, table).select(F.lit(role).alias("role"), "tconst", "nconst"))
+        parts.append(loaded_rows(ws, table, validate=False).select(F.lit(role).alias("role"), "tconst", "nconst"))
         parts.append(principals.where(F.col("category") == role)
                      .select(F.lit(role).alias("role"), "tconst", "nconst"))
     pairs = reduce(DataFrame.unionByName, parts)

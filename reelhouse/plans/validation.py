@@ -130,6 +130,16 @@ def validate_load(src, name: str) -> dict[tuple[str, str, str], int]:
     return found
 
 
+def validate_loads(src, names: list[str]) -> dict[tuple[str, str, str], int]:
+    """The checks of several loads at once, each rule computed once."""
+    scope = sorted({t for n in names for t in load_scope(n)})
+    found = collect_metrics(src, scope)
+    bad = violations_of(found, scope)
+    if bad:
+        raise LoadError(f"loads of {', '.join(names)} fail: " + "; ".join(bad))
+    return found
+
+
 def validate_all(src) -> dict[tuple[str, str, str], int]:
     """Every rule of every table; raise :class:`LoadError` on any violation."""
     names = [t.name for t in TABLES]
