@@ -161,3 +161,20 @@ def test_lookup_matches_plain_join_with_hot_keys(spark):
     plain = child.join(dim.withColumnsRenamed({"k": "dk", "t": "title", "y": "kind"}),
                        F.col("k") == F.col("dk"), "left").drop("dk")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["p1", "p2", "p3", "x", "", "P1"])), max_size=60),
+       st.sets(st.sampled_from(["p1", "p2", "p3", "q"]), max_size=4),
+       st.integers(1, 50))
+def test_prune_matches_brute_force(spark, keys, parent_keys, min_hot):
+    from reelhouse.operators.integrity import mark_orphans
+    child = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v int").repartition(3)
+    parent = spark.createDataFrame([(k,) for k in parent_keys], "k string")
+    marked, flags = mark_orphans(child, [KeyRule("k", parent, "k")], min_hot_rows=min_hot)
+    got = {r.v: r[flags[0]] for r in marked.collect()}
+    assert got == {i: (k is not None and k not in parent_keys) for i, k in enumerate(keys)}
+    kept = prune_orphans(child, [KeyRule("k", parent, "k")])
+    kept_ids = sorted(r.v for r in kept.collect())
+    assert kept_ids == [i for i, k in enumerate(keys) if not got[i]]
+    assert sorted(r.v for r in prune_orphans(kept, [KeyRule("k", parent, "k")]).collect()) == kept_ids
