@@ -53,6 +53,17 @@ class Snapshot:
     def dataset(self, table: str) -> RawDataset:
         return self._by_table[table]
 
+    def scan(self, name: str) -> DataFrame:
+        """A dump by its dump name (``title.basics``) or raw table name, typed.
+
+        An unknown name raises ``ValueError``.
+        """
+        for d in self.datasets:
+            if name in (d.name, d.table):
+                return self.typed(d.table)
+        known = ", ".join(d.name for d in self.datasets)
+        raise ValueError(f"unknown dump {name!r}; this snapshot knows {known}")
+
     def location(self, table: str) -> tuple[str, str] | None:
         """(format, path) of a dump, or None when the snapshot lacks it."""
         if table not in self._locations:

@@ -124,3 +124,12 @@ def test_delete_refused_by_no_action_key(spark, published):
               for r in delete_with_fk_actions(ws.warehouse, "title_basics", F.col("tconst") == "tt1").collect()}
     assert report[("title_akas", "tconst")] == (2, True)
     assert ws.warehouse.current() == before
+
+
+def test_scan_by_dump_name(spark, golden_dir, root):
+    ws = Workspace(spark, golden_dir, root)
+    ratings = ws.snapshot.scan("title.ratings")
+    assert ratings.dtypes == [("tconst", "string"), ("averageRating", "decimal(3,1)"), ("numVotes", "int")]
+    assert ratings.count() == 2
+    with pytest.raises(ValueError):
+        ws.snapshot.scan("title.trivia")
