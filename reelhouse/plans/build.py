@@ -10,6 +10,7 @@ remove orphans, :func:`conform` fits the columns to their storage types and
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,14 @@ from reelhouse.operators.normalize import explode_list, project_drop, project_re
 from reelhouse.plans.model import KEY_LENGTH, TABLE_BY_NAME, foreign_keys_of
 
 
-class TypedSource:
+class TypedSource(Protocol):
     """Anything with ``typed(raw_table) -> DataFrame`` (a snapshot or a staged copy)."""
 
-    def typed(self, table: str) -> DataFrame:  # pragma: no cover - protocol
-        raise NotImplementedError
+    def typed(self, table: str) -> DataFrame:
+        ...
 
 
-def title_basics(src) -> DataFrame:
+def title_basics(src: TypedSource) -> DataFrame:
     t = src.typed("raw_titles")
     t = t.withColumn("isAdult", int_to_flag(F.col("isAdult")))
     t = project_drop(t, "genres")
@@ -103,7 +104,7 @@ BUILDERS: dict[str, Callable] = {
 }
 
 
-def build(name: str, src) -> DataFrame:
+def build(name: str, src: TypedSource) -> DataFrame:
     """The table's rows before pruning, in declared column order, without an id."""
     spec = TABLE_BY_NAME[name]
     return BUILDERS[name](src).select(*spec.built_columns)
