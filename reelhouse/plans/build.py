@@ -42,49 +42,49 @@ def title_basics(src: TypedSource) -> DataFrame:
     })
 
 
-def name_basics(src) -> DataFrame:
+def name_basics(src: TypedSource) -> DataFrame:
     n = project_drop(src.typed("raw_names"), "primaryProfession", "knownForTitles")
     return project_rename(n, {"primaryName": "primary_name", "birthYear": "birth_year",
                               "deathYear": "death_year"})
 
 
-def title_genres(src) -> DataFrame:
+def title_genres(src: TypedSource) -> DataFrame:
     return explode_list(src.typed("raw_titles"), ["tconst"], "genres", "genre")
 
 
-def name_primary_profession(src) -> DataFrame:
+def name_primary_profession(src: TypedSource) -> DataFrame:
     return explode_list(src.typed("raw_names"), ["nconst"], "primaryProfession",
                         "primary_profession", keep_empty=True)
 
 
-def name_known_for_titles(src) -> DataFrame:
+def name_known_for_titles(src: TypedSource) -> DataFrame:
     return explode_list(src.typed("raw_names"), ["nconst"], "knownForTitles", "tconst")
 
 
-def title_directors(src) -> DataFrame:
+def title_directors(src: TypedSource) -> DataFrame:
     return explode_list(src.typed("raw_crew"), ["tconst"], "directors", "nconst")
 
 
-def title_writers(src) -> DataFrame:
+def title_writers(src: TypedSource) -> DataFrame:
     return explode_list(src.typed("raw_crew"), ["tconst"], "writers", "nconst")
 
 
-def title_akas(src) -> DataFrame:
+def title_akas(src: TypedSource) -> DataFrame:
     a = src.typed("raw_akas").withColumn("isOriginalTitle", int_to_flag(F.col("isOriginalTitle")))
     return project_rename(a, {"titleId": "tconst", "isOriginalTitle": "is_original_title"})
 
 
-def title_episode(src) -> DataFrame:
+def title_episode(src: TypedSource) -> DataFrame:
     return project_rename(src.typed("raw_episodes"), {
         "parentTconst": "parent_tconst", "seasonNumber": "season_number",
         "episodeNumber": "episode_number"})
 
 
-def title_principals(src) -> DataFrame:
+def title_principals(src: TypedSource) -> DataFrame:
     return src.typed("raw_principals").withColumn("characters", strip_list_punctuation(F.col("characters")))
 
 
-def title_ratings(src) -> DataFrame:
+def title_ratings(src: TypedSource) -> DataFrame:
     return project_rename(src.typed("raw_ratings"), {"averageRating": "average_rating",
                                                      "numVotes": "num_votes"})
 
