@@ -18,7 +18,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, l
     have at most ``longest`` bytes, so the driver can hold them.
     """
     marked = labels.where(~held_out(F.col("doc_id")) & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label")).distinct()
-    short = docs.select("doc_id", "text").where((F.octet_length("text") <= longest) & (F.octet_length("text") > 0))
-    drawn = short.join(marked, "doc_id").withColumn("draw", F.xxhash64("doc_id", F.lit(5)))
-    parts = [drawn.where(F.col("label") == k).orderBy("draw", "text").limit(rows).select("text", "label") for k in (0, 1)]
+    draw = F.xxhash64("doc_id", F.lit(5)).alias("draw")
+    size = F.octet_length("text")
+    fitting = docs.where((size > 0) & (size <= longest)).select("doc_id").join(marked, "doc_id").select("doc_id", "label", draw).distinct()
+    parts = []
+    for k in (0, 1):
+        # only ids are shuffled; the chosen ones, at most ``rows``, then go to the texts
+        chosen = fitting.where(F.col("label") == k).orderBy("draw").limit(rows)
+        texts = docs.where((size > 0) & (size <= longest)).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        parts.append(texts.orderBy("draw", "text").limit(rows).select("text", "label"))
     return parts[0].union(parts[1])
