@@ -155,29 +155,29 @@ def _ranges(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _sort_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """Repeated windows of each span in the shard; for dealt-out anchors also the digests of all windows, by part."""
+    """Repeated windows of each span in the shard (part -1); for dealt-out anchors also the digests of all windows, by part."""
     pieces = shard["piece"].tolist()
     flags, begin = repeated_windows(pieces)
     rows, away = [], []
     for k, (anchor, digest, dealt) in enumerate(zip(shard["anchor"], shard["digest"], shard["dealt"])):
         windows = len(pieces[k]) - LENGTH + 1
         for a, b in _ranges(flags[begin[k]:begin[k] + windows]):
-            rows.append((anchor, digest, a, b, None, None, None))
+            rows.append((anchor, digest, a, b, -1, None, None))
         if dealt:
             total, factor = prefix_hashes(np.frombuffer(pieces[k], np.uint8))
             away.append((np.full(windows, k), np.arange(windows), mix((total[LENGTH:] - total[:-LENGTH]) * factor[:windows])))
     if away:
         span, place, window = (np.concatenate(x) for x in zip(*away))
-        _, first = np.unique(window, return_index=True)
         by = np.argsort(window, kind="stable")
         part = (window[by] >> np.uint64(58)).astype(np.int64)
         for p in range(DIGEST_PARTS):
             own = by[np.searchsorted(part, p):np.searchsorted(part, p, side="right")]
             if len(own):
                 refs = np.stack((shard["anchor"].to_numpy()[span[own]], shard["digest"].to_numpy()[span[own]], place[own]))
-                rows.append((None, None, None, None, p, window[own].tobytes(), refs.astype(np.int64).tobytes()))
+                rows.append((0, 0, 0, 0, p, window[own].tobytes(), refs.astype(np.int64).tobytes()))
+    # no nulls among the numbers: pandas would turn them into floats and lose digits
     return pd.DataFrame(rows, columns=["anchor", "digest", "first", "last", "part", "windows", "refs"]).astype(
-        {c: "Int64" for c in ("anchor", "digest", "first", "last", "part")})
+        {c: "int64" for c in ("anchor", "digest", "first", "last", "part")})
 
 
 def _merge_shards(lists: pd.DataFrame) -> pd.DataFrame:
@@ -229,8 +229,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     pieces = wanted.join(held, "text_key").select(shard.alias("shard"), "anchor", "digest", (deal > 1).alias("dealt"), piece.alias("piece"))
     sorted_ = saved(pieces.groupBy("shard").applyInPandas(
         _sort_shard, "anchor bigint, digest bigint, first bigint, last bigint, part bigint, windows binary, refs binary"), "sorted-shards")
-    merged = sorted_.where("part is not null").select("part", "windows", "refs").groupBy("part").applyInPandas(_merge_shards, "anchor bigint, digest bigint, first bigint, last bigint")
-    partly = (sorted_.where("part is null").select("anchor", "digest", "first", "last").union(merged)
+    merged = sorted_.where("part >= 0").select("part", "windows", "refs").groupBy("part").applyInPandas(_merge_shards, "anchor bigint, digest bigint, first bigint, last bigint")
+    partly = (sorted_.where("part < 0").select("anchor", "digest", "first", "last").union(merged)
               .groupBy("anchor", "digest").agg(F.collect_set(F.struct("first", "last")).alias("inner")))
     whole = variants.where("n > 1").select("anchor", "digest", F.lit(None).cast("array<struct<first:bigint,last:bigint>>").alias("inner"))
     found = whole.union(partly.join(whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti"))
