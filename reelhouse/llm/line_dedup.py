@@ -47,8 +47,7 @@ class Lines:
         self.data = data
         full = np.flatnonzero(np.diff(offsets) > 0)
         ends = np.flatnonzero(data == 10)
-        start = np.sort(np.concatenate((offsets[full], ends + 1)))
-        # a line end that closes a text opens one more, empty line of that text
+            # a line end that closes a text opens one more, empty line of that text
         start_row = np.concatenate((full, np.searchsorted(offsets, ends, side="right") - 1))
         order = np.lexsort((np.concatenate((offsets[full], ends + 1)), start_row))
         self.row, start = start_row[order], np.concatenate((offsets[full], ends + 1))[order]
@@ -87,8 +86,18 @@ def band_keys(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return keys.T.copy().view(np.int64)
 
 
+def line_sets(stored: list[bytes]) -> list[np.ndarray]:
+    """The distinct run hashes of lines stored as their trimmed bytes."""
+    out = []
+    for at in range(0, len(stored), 500):
+        lines = Lines(pa.array(stored[at:at + 500], pa.binary()))
+        found, ends = lines.runs(np.arange(len(lines.start)))
+        out += [np.unique(found[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+    return out
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, text_id and the numbers of the lines (from 0) that another line stands for."""
+    """doc_id and the numbers of the lines (from 0) that another line stands for."""
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -99,21 +108,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 inked = np.flatnonzero(lines.stop > lines.start)
                 _, first = np.unique(lines.digest[inked], return_index=True)
                 first = inked[np.sort(first)]
-                keys, sizes = np.empty((0, BANDS), np.int64), np.zeros(0, np.int64)
-                if len(first):
-                    hashes, ends = lines.runs(first)
-                    keys, sizes = band_keys(hashes, ends), np.diff(ends, prepend=0)
+                keys = band_keys(*lines.runs(first)) if len(first) else np.empty((0, BANDS), np.int64)
                 signed = np.zeros(len(inked), bool)
                 signed[np.searchsorted(inked, first)] = True
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(lines.row[inked])), pa.array(lines.number[inked]), pa.array(lines.digest[inked]),
-                     pa.array(_spread(sizes, signed)),
                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(signed * BANDS))), pa.int32()), pa.array(keys.ravel()))],
-                    ["doc_id", "line", "id", "size", "bands"])
+                    ["doc_id", "line", "id", "bands"])
 
-    places = saved(docs.mapInArrow(sign, f"doc_id {kind}, line bigint, id bigint, size bigint, bands array<bigint>"), "lines")
-    # runs that repeat within a line count once in its set, so sizes here are upper bounds; the comparison uses the sets
-    distinct = places.where("size > 0").groupBy("id").agg(F.max("size").alias("size"), F.first("bands").alias("bands"))
+    places = saved(docs.mapInArrow(sign, f"doc_id {kind}, line bigint, id bigint, bands array<bigint>"), "lines")
+    distinct = places.where("size(bands) > 0").groupBy("id").agg(F.first("bands").alias("bands"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = docs.sparkSession.sparkContext.broadcast(sieve(ids))
@@ -124,13 +128,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     lines = Lines(part.column("text"))
                     inked = np.flatnonzero((lines.stop > lines.start) & passes(wanted.value, lines.digest))
                     digests, first = np.unique(lines.digest[inked], return_index=True)
-                    hashes, ends = lines.runs(inked[first])
-                    sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-                    yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(sets, pa.binary())], ["id", "hashes"])
+                    data = lines.data.tobytes()
+                    stored = [data[a:b] for a, b in zip(lines.start[inked[first]].tolist(), lines.stop[inked[first]].tolist())]
+                    yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(stored, pa.binary())], ["id", "stored"])
 
-        return docs.mapInArrow(scan, "id bigint, hashes binary").groupBy("id").agg(F.first("hashes").alias("hashes"))
+        return docs.mapInArrow(scan, "id bigint, stored binary").groupBy("id").agg(F.first("stored").alias("stored"))
 
-    roots = components(similar_links(distinct, sets_of, PERCENT)).withColumnRenamed("node", "id")
+    roots = components(similar_links(distinct, sets_of, PERCENT, line_sets)).withColumnRenamed("node", "id")
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     rooted = firsts.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     kept = saved(rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
@@ -139,12 +143,6 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("line").alias("repeated")))
 
 
-def _spread(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(places), np.int64)
-    out[places] = values
-    return out
-
-
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines cut from ``text``; all columns stay, ``deduplicated`` is added.
 

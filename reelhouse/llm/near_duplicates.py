@@ -97,11 +97,11 @@ def component_table(docs: DataFrame, run: int, percent: int) -> DataFrame:
                     found = shingle_sets(part, run)
                     digests = np.array([set_id(s) for s in found], np.int64)
                     keep = [k for k in np.flatnonzero(passes(wanted.value, digests)).tolist() if digests[k] not in seen and not seen.add(digests[k])]
-                    yield pa.RecordBatch.from_arrays([pa.array(digests[keep]), pa.array([found[k].tobytes() for k in keep], pa.binary())], ["id", "hashes"])
+                    yield pa.RecordBatch.from_arrays([pa.array(digests[keep]), pa.array([found[k].tobytes() for k in keep], pa.binary())], ["id", "stored"])
 
-        return docs.mapInArrow(scan, "id bigint, hashes binary").groupBy("id").agg(F.first("hashes").alias("hashes"))
+        return docs.mapInArrow(scan, "id bigint, stored binary").groupBy("id").agg(F.first("stored").alias("stored"))
 
-    roots = components(similar_links(sets.where("size > 0").select("id", "size", "bands"), sets_of, percent))
+    roots = components(similar_links(sets.where("size > 0").select("id", "bands"), sets_of, percent))
     rooted = sets.select("id", "size", "first_doc").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     named = rooted.where("size > 0").join(smallest, "root").select("id", "component_id")

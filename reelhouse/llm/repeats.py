@@ -22,7 +22,6 @@ recognised by 64-bit digests.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +38,7 @@ LENGTH = 400
 RUN = 32
 SLICE = 1 << 18
 #: Open spans in one shard; each has up to 2 * LENGTH bytes.
-SHARD_SPANS = 2500
+SHARD_SPANS = 1000
 DIGEST_PARTS = 64
 
 
@@ -84,18 +83,24 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     of the suffix h further on, which doubles h; single suffixes are done.
     """
     n = len(text)
-    order = np.argsort(text, kind="stable")
-    new = np.append(True, text[order][1:] != text[order][:-1])
+    # the first round packs as many symbols as fit into one number
+    bits = int(text.max() + 1).bit_length()
+    h = max(1, 62 // bits)
+    padded = np.concatenate((text + 1, np.zeros(h, np.int64)))
+    packed = np.zeros(n, np.int64)
+    for k in range(h):
+        packed = (packed << bits) | padded[k:k + n]
+    order = np.argsort(packed, kind="stable")
+    new = np.append(True, packed[order][1:] != packed[order][:-1])
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     single = new & np.append(new[1:], True)
     left = np.flatnonzero(~single)
-    h = 1
     while len(left):
         suffix = order[left]
         group, further = rank[suffix], rank[np.minimum(suffix + h, n)]
-        by = np.lexsort((further, group))
+        by = np.argsort(group * (n + 1) + further, kind="stable")
         suffix, group, further = suffix[by], group[by], further[by]
         order[left] = suffix
         new = np.append(True, (group[1:] != group[:-1]) | (further[1:] != further[:-1]))

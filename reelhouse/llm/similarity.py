@@ -13,9 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,58 +52,87 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def hashes(stored: list[bytes]) -> list[np.ndarray]:
+    """Sets stored as the bytes of their sorted distinct 64-bit hashes."""
+    return [np.frombuffer(s, np.uint64) for s in stored]
+
+
+Unpack = Callable[[list[bytes]], list[np.ndarray]]
+
+
+def _confirm(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("set_a"), batch.column("set_b"))
-            keep = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent) for a, b in pairs]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                pairs = zip(unpack(part.column("set_a").to_pylist()), unpack(part.column("set_b").to_pylist()))
+                yield part.select(["a", "b"]).filter(pa.array([similar(a, b, percent) for a, b in pairs], pa.bool_()))
     return run
 
 
-def _compare_block(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Links between the components met in two blocks of one bucket."""
-
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        ids, root = block["id"].to_numpy(), block["root"].to_numpy().copy()
-        sets = [np.frombuffer(s, np.uint64) for s in block["hashes"]]
-        sizes = np.array([len(s) for s in sets])
-        every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(every, kind="stable")
-        every, owner = every[order], owner[order]
-        found = []
-        for k in range(len(ids)):
-            if (root == root[k]).all():
-                continue
-            low, high = np.searchsorted(every, sets[k]), np.searchsorted(every, sets[k], side="right")
-            width = high - low
-            place = np.repeat(low - np.concatenate(([0], np.cumsum(width)[:-1])), width) + np.arange(width.sum())
-            shared = np.bincount(owner[place], minlength=len(ids))
-            for j in np.flatnonzero(100 * shared >= percent * (sizes + sizes[k] - shared)):
-                if root[j] != root[k]:
-                    found.append((ids[k], ids[j]))
-                    root[root == root[j]] = root[k]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+def _link_block(ids: np.ndarray, root: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between the components met in one block."""
+    sizes = np.array([len(s) for s in sets])
+    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(every, kind="stable")
+    every, owner, root = every[order], owner[order], root.copy()
+    found = []
+    for k in range(len(ids)):
+        if (root == root[k]).all():
+            break
+        low, high = np.searchsorted(every, sets[k]), np.searchsorted(every, sets[k], side="right")
+        width = high - low
+        place = np.repeat(low - np.cumsum(width) + width, width) + np.arange(width.sum())
+        shared = np.bincount(owner[place], minlength=len(ids))
+        for j in np.flatnonzero((100 * shared >= percent * (sizes + sizes[k] - shared)) & (root != root[k])):
+            if root[j] != root[k]:
+                found.append((int(ids[k]), int(ids[j])))
+                root[root == root[j]] = root[k]
+    return found
+
+
+def _compare_blocks(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reads rows sorted by block and compares block by block; sets are unpacked for many blocks at once."""
+
+    def compare(rows: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
+        ids, root, sets = rows["id"].to_numpy(), rows["root"].to_numpy(), unpack(rows["stored"].to_pylist())
+        found = [link for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()) for link in _link_block(ids[a:b], root[a:b], sets[a:b], percent)]
+        return pa.RecordBatch.from_arrays([pa.array([link[k] for link in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            block = [rows[c].to_numpy() for c in ("key", "x", "y")]
+            edges = np.concatenate(([0], np.flatnonzero(np.any([c[1:] != c[:-1] for c in block], axis=0)) + 1)) if len(rows) else np.zeros(1, np.int64)
+            if len(edges) > 1:
+                yield compare(rows.slice(0, int(edges[-1])), edges)
+            held = rows.slice(int(edges[-1]))
+        if held is not None and len(held):
+            yield compare(held, np.array([0, len(held)]))
     return run
 
 
-def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, unpack: Unpack = hashes) -> DataFrame:
     """Links (a, b) that connect every two sets sharing ``percent`` of their union.
 
-    members: id (a digest of the set), size and bands (array of bigint).
-    sets_of: for a table of ids, their sets as id and ``hashes`` (sorted
-    distinct 64-bit hashes, as bytes); it may return others too.
+    members: id (a digest of the set) and bands (array of bigint).
+    sets_of: for a table of ids, their sets as id and ``stored``; it may
+    return others too.  unpack turns stored sets into sorted distinct hashes.
     """
-    buckets = members.select("id", "size", F.explode("bands").alias("key"))
-    chosen = F.min(F.struct(F.xxhash64("id", "key").alias("draw"), "id", "size")).alias("pivot")
-    pivots = buckets.groupBy("key").agg(F.count("*").alias("n"), chosen).where("n > 1")
-    crowded = saved(buckets.join(pivots, "key").select("key", "id", "size", "n", F.col("pivot.id").alias("pivot"), F.col("pivot.size").alias("pivot_size")), "buckets")
+    # dealt out by key once, for the counts and for the join with them
+    buckets = members.select("id", F.explode("bands").alias("key")).repartition("key")
+    # every bucket draws its own order of ids; undoing the draw gives back the first id
+    draw = F.xxhash64("key")
+    pivots = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.min(F.col("id").bitwiseXOR(draw)).alias("drawn")).where("n > 1")
+              .select("key", "n", F.col("drawn").bitwiseXOR(draw).alias("pivot")))
+    crowded = saved(buckets.join(pivots, "key").select("key", "id", "n", "pivot"), "buckets")
     sets = saved(sets_of(crowded.select("id").distinct()), "sets")
-    near = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
-    pairs = crowded.where((F.col("id") != F.col("pivot")) & near).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    pairs = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("set_a")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("set_b")), "b").select("a", "b", "set_a", "set_b"))
-    links = saved(pairs.mapInArrow(_confirm(percent), "a bigint, b bigint"), "confirmed")
+    pairs = crowded.where(F.col("id") != F.col("pivot")).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    pairs = (pairs.join(sets.select(F.col("id").alias("a"), F.col("stored").alias("set_a")), "a")
+             .join(sets.select(F.col("id").alias("b"), F.col("stored").alias("set_b")), "b").select("a", "b", "set_a", "set_b"))
+    links = saved(pairs.mapInArrow(_confirm(percent, unpack), "a bigint, b bigint"), "confirmed")
 
     rooted = (crowded.where("n > 2").join(components(links).withColumnRenamed("node", "id"), "id", "left")
               .select("key", "id", "n", F.coalesce("root", "id").alias("root")))
@@ -117,5 +144,6 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     rivals = (open_.withColumn("blocks", blocks).withColumn("own", own)
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("key", "id", "root", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y")))
-    more = (rivals.join(sets, "id").groupBy("key", "x", "y").applyInPandas(_compare_block(percent), "a bigint, b bigint"))
+    more = (rivals.join(sets, "id").repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+            .mapInArrow(_compare_blocks(percent, unpack), "a bigint, b bigint"))
     return links.union(saved(more, "confirmed"))
