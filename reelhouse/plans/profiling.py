@@ -90,7 +90,7 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     """Type text columns from their values, as CSV schema inference does.
 
     One aggregate pass decides, per column, whether every present value
-    is an integer (int or bigint), a decimal number (double) or a boolean;
+    is an integer (int, bigint or, beyond 64 bits, decimal), a decimal number (double) or a boolean;
     otherwise the column stays text.
     """
     checks = []
@@ -100,6 +100,8 @@ def infer_column_types(df: DataFrame) -> DataFrame:
         checks += [
             F.count_if(present & ~v.rlike(r"^-?[0-9]+\z")).alias(f"{c}__notint"),
             F.count_if(present & ~v.rlike(r"^-?[0-9]+\z") | (v.try_cast("int").isNull() & present)).alias(f"{c}__notint32"),
+            F.count_if(present & v.try_cast("bigint").isNull()).alias(f"{c}__notint64"),
+            F.count_if(present & v.try_cast("decimal(38,0)").isNull()).alias(f"{c}__notwide"),
             F.count_if(present & ~v.rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z")).alias(f"{c}__notnum"),
             F.count_if(present & ~F.lower(v).isin("true", "false")).alias(f"{c}__notbool"),
             F.count_if(present).alias(f"{c}__present"),
@@ -112,7 +114,7 @@ def infer_column_types(df: DataFrame) -> DataFrame:
         elif not r[f"{c}__notint32"]:
             t = "int"
         elif not r[f"{c}__notint"]:
-            t = "bigint"
+            t = "bigint" if not r[f"{c}__notint64"] else "decimal(38,0)" if not r[f"{c}__notwide"] else "string"
         elif not r[f"{c}__notnum"]:
             t = "double"
         elif not r[f"{c}__notbool"]:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 TSV_OPTIONS = {
     "sep": "\t",
+    "lineSep": "\n",
     "header": "true",
     "nullValue": "\\N",
     "quote": "\u0000",
