@@ -182,14 +182,25 @@ class Network:
         return g
 
 
-def _leaning(slot: np.ndarray, row: np.ndarray, label: np.ndarray, slots: int) -> np.ndarray:
-    """Smoothed log-odds of the toxic label for documents that hold a slot, near 0 for slots seen in few."""
-    pairs = np.unique(slot * len(label) + row)
-    slot, row = pairs // len(label), pairs % len(label)
-    seen = np.bincount(slot, minlength=slots)
-    toxic = np.bincount(slot, label[row], slots) / max(1, (label == 1).sum())
-    clean = np.bincount(slot, 1 - label[row], slots) / max(1, (label == 0).sum())
-    return (np.clip(np.log((toxic + 0.004) / (clean + 0.004)), -1, 4) * seen / (seen + 4)).astype(np.float32)
+def _leanings(texts: pa.Array, label: np.ndarray) -> dict[str, np.ndarray]:
+    """Smoothed log-odds of the toxic label for documents that hold a slot, near 0 for slots seen in few.
+
+    Counted over a few documents at a time, which keeps the driver's memory small.
+    """
+    counts = {"words": np.zeros((2, WORD_SLOTS)), "runs": np.zeros((2, RUN_SLOTS))}
+    for begin in range(0, len(texts), 100):
+        part, own = Reader(texts.slice(begin, 100)), label[begin:begin + 100]
+        number, first = np.diff(part.run_first)[part.word], part.run_first[part.word]
+        at = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number - first, number)
+        for name, slot, row in (("words", part.word_slot[part.word], part.row), ("runs", part.run_slot[at], np.repeat(part.row, number))):
+            pairs = np.unique(slot * len(own) + row)
+            np.add.at(counts[name], (own[pairs % len(own)], pairs // len(own)), 1)
+    out = {}
+    for name, (clean, toxic) in counts.items():
+        seen = clean + toxic
+        odds = np.log((toxic / (label == 1).sum() + 0.004) / (clean / (label == 0).sum() + 0.004))
+        out[name] = (np.clip(odds, -1, 4) * seen / (seen + 4)).astype(np.float32)
+    return out
 
 
 def train(texts: pa.Array, label: np.ndarray, seed: int = 7) -> Network:
@@ -198,12 +209,8 @@ def train(texts: pa.Array, label: np.ndarray, seed: int = 7) -> Network:
     if len(set(label.tolist())) < 2:
         net.p["out"][:] = 0
         return net
-    whole = Reader(texts)
-    net.p["words"][:, 0] = _leaning(whole.word_slot[whole.word], whole.row, label, WORD_SLOTS)
-    number = np.diff(whole.run_first)[whole.word]
-    first = whole.run_first[whole.word]
-    at = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number - first, number)
-    net.p["runs"][:, 1] = _leaning(whole.run_slot[at], np.repeat(whole.row, number), label, RUN_SLOTS)
+    leanings = _leanings(texts, label)
+    net.p["words"][:, 0], net.p["runs"][:, 1] = leanings["words"], leanings["runs"]
     mean, square = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
     sides = [np.flatnonzero(label == k) for k in (0, 1)]
     steps = min(STEPS, max(60, VISITS * len(sides[1]) // (BATCH // 2)))
