@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import cut_only, too_long
-from reelhouse.operators.joins import MIN_HOT_ROWS, lookup
 from reelhouse.specs import TableSpec
 
 
@@ -29,37 +28,34 @@ class KeyRule:
     parent_column: str
 
 
-def mark_orphans(child: DataFrame, rules: list[KeyRule], min_hot_rows: int = MIN_HOT_ROWS) -> tuple[DataFrame, list[str]]:
-    """Add one boolean column per rule: the row's key is present and has no parent.
+def prune_orphans(child: DataFrame, rules: list[KeyRule]) -> DataFrame:
+    """Remove child rows whose present key has no parent; NULL keys and repeats stay.
 
-    Each rule is a left lookup of a presence marker in the parent's
-    distinct keys, so a NULL child key simply finds no match and is never
-    an orphan (``left_semi`` would drop it, and ``NOT IN`` would return
-    nothing once a NULL appears).  The lookup keeps a hot key from
-    overloading one task (:func:`reelhouse.operators.joins.lookup`).
+    The child is matched against its keys that lack a parent, which are
+    distinct and usually few, so adaptive execution can broadcast them by
+    measured size; when they are many it splits partitions of a hot key.
+    An anti join never removes a NULL key.
     """
     out = child
+    for rule in rules:
+        absent = missing_keys(child, rule.column, rule.parent, rule.parent_column)
+        out = out.join(absent, F.col(rule.column) == F.col("missing_key"), "left_anti")
+    return out
+
+
+def mark_orphans(child: DataFrame, rules: list[KeyRule]) -> tuple[DataFrame, list[str]]:
+    """Add one boolean column per rule: the row's key is present and has no parent."""
+    out = child
     flags = []
     for i, rule in enumerate(rules):
-        present, flag = f"_present{i}", f"_orphan{i}"
-        keys = (rule.parent.select(F.col(rule.parent_column).alias("_key")).where(F.col("_key").isNotNull())
-                .distinct().withColumn("_found", F.lit(True)))
-        out = (lookup(out, rule.column, keys, "_key", {"_found": present}, min_hot_rows, tag=str(i))
-               .withColumn(flag, F.col(rule.column).isNotNull() & F.col(present).isNull())
-               .drop(present))
+        flag = f"_orphan{i}"
+        absent = missing_keys(child, rule.column, rule.parent, rule.parent_column)
+        out = (out.join(absent, F.col(rule.column) == F.col("missing_key"), "left")
+               .withColumn(flag, F.col("missing_key").isNotNull()).drop("missing_key"))
         flags.append(flag)
     return out, flags
 
 
-def prune_orphans(child: DataFrame, rules: list[KeyRule]) -> DataFrame:
-    """Remove child rows whose present key has no parent; NULL keys and repeats stay."""
-    if not rules:
-        return child
-    marked, flags = mark_orphans(child, rules)
-    keep = reduce(lambda a, b: a & b, [~F.col(f) for f in flags])
-    return marked.where(keep).drop(*flags)
-
-
 def orphan_rows(child: DataFrame, rules: list[KeyRule]) -> DataFrame:
     """One row of counts, ``orphans{i}`` per rule: rows whose present key has no parent.
 
@@ -94,11 +90,6 @@ def missing_keys(child: DataFrame, column: str, parent: DataFrame, parent_column
     return keys.join(parents, "missing_key", "left_anti")
 
 
-def key_except(a: DataFrame, a_col: str, b: DataFrame, b_col: str) -> DataFrame:
-    """Distinct values of ``a_col`` absent from ``b_col`` (SQL ``EXCEPT``)."""
-    return a.select(F.col(a_col).alias("key")).subtract(b.select(F.col(b_col).alias("key")))
-
-
 # ---------------------------------------------------------------- table rules
 
 def _flag_columns(spec: TableSpec) -> dict[str, Column]:
@@ -121,10 +112,10 @@ def _checked_key(spec: TableSpec) -> tuple[str, tuple[str, ...]] | None:
     return None
 
 
-METRICS_SCHEMA = "table_name string, metric string, column_name string, value bigint"
+KEY_METRICS = {"primary_key": {"pk_duplicate", "pk_null", "pk_violation"}, "unique": {"unique_duplicate"}}
 
 
-def table_metrics(built: DataFrame, spec: TableSpec) -> DataFrame:
+def table_metrics(built: DataFrame, spec: TableSpec, only: set[str] | None = None) -> DataFrame:
     """Violation counts of one built table, as rows (table_name, metric, column_name, value).
 
     Metrics: ``rows``; ``nulls`` per NOT NULL column; ``enum`` per
@@ -133,12 +124,16 @@ def table_metrics(built: DataFrame, spec: TableSpec) -> DataFrame:
     repeats), ``pk_null`` (rows with a NULL key part) and ``pk_violation``
     (rows with either); for a UNIQUE key ``unique_duplicate`` (rows whose
     fully present key value repeats).  A generated id key reports zeros.
-    All of it is one pass: grouped by the key when there is one.
+    All of it is one pass: grouped by the key when there is one.  ``only``
+    names the metrics wanted (besides ``rows``); without a key metric among
+    them nothing is grouped by key.
     """
-    flags = _flag_columns(spec)
+    flags = {n: f for n, f in _flag_columns(spec).items() if only is None or n.split("|")[0] in only}
     names = list(flags)
     safe = {n: f"_m{i}" for i, n in enumerate(names)}
     key = _checked_key(spec)
+    if key and only is not None and not only & KEY_METRICS[key[0]]:
+        key = None
     if key is None:
         wide = built.agg(F.count(F.lit(1)).alias("_rows"),
                          *[F.count_if(flags[n]).alias(safe[n]) for n in names])

@@ -32,12 +32,12 @@ def write_partitioned(df: DataFrame, col: str, path: str, max_records_per_file:
 
     The column stays in the data files with its declared type; the
     directory level is an encoded copy (:func:`partition_value`).  Rows are
-    not shuffled by the partition value: one value may hold a third of all
-    rows, so every task writes its own file per value it holds, and
-    ``max_records_per_file`` bounds the size of those files.
+    rebalanced by that value first: small values meet in one task, which
+    writes one file for each, and a value holding much of the table is
+    split over many tasks.  ``max_records_per_file`` bounds single files.
     """
     label = partition_label(col)
-    out = df.withColumn(label, partition_value(F.col(col)))
+    out = df.withColumn(label, partition_value(F.col(col))).hint("rebalance", F.col(label))
     writer = out.write.mode("errorifexists").partitionBy(label)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

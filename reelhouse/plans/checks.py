@@ -1,9 +1,8 @@
 """Constraint reports over the tables as built before pruning.
 
 Each report first requires every raw field to pass its typed read (a
-snapshot that cannot be typed has no built tables), then reads the counts
-of :func:`reelhouse.plans.validation.metrics`, which computes every rule
-of a table in a single grouped aggregate.
+snapshot that cannot be typed has no built tables), then counts the
+violations of the one rule it reports, in one aggregate per table.
 """
 
 from __future__ import annotations
@@ -15,19 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.integrity import KeyRule, check_columns as columns_diff
-from reelhouse.operators.integrity import enum_bad_values, mark_orphans, missing_keys
-from reelhouse.plans.build import build, conform
+from reelhouse.operators.integrity import enum_bad_values, missing_keys, orphan_rows, prune_orphans
+from reelhouse.plans.build import build, conform, prune_rules
 from reelhouse.plans.loads import Workspace
-from reelhouse.plans.model import FOREIGN_KEYS, TABLES, foreign_keys_of
+from reelhouse.plans.model import FOREIGN_KEYS, TABLE_SOURCES, TABLES, foreign_keys_of
+from reelhouse.specs import TableSpec
 from reelhouse.plans.validation import metrics_frame
 from reelhouse.sources.snapshot import raw_cast_violations as cast_violation_rows
 from reelhouse.sources.snapshot import require_castable
 
 
-def _typed_workspace(spark: SparkSession, snapshot_dir: str, root: str | None) -> Workspace:
+def _typed_workspace(spark: SparkSession, snapshot_dir: str, root: str | None,
+                     tables: list[TableSpec] = TABLES) -> Workspace:
+    """The workspace, once every dump that ``tables`` are built from passes its typed read."""
     ws = Workspace.for_snapshot(spark, snapshot_dir, root)
     ws.snapshot.require_complete()
-    require_castable(ws.snapshot)
+    require_castable(ws.snapshot, sorted({raw for t in tables for raw in TABLE_SOURCES[t.name]}))
     return ws
 
 
@@ -38,15 +40,17 @@ def _order(df: DataFrame, pairs: list[tuple[str, ...]], cols: list[str]) -> Data
     return df.withColumn("_pos", pos[key]).orderBy("_pos").drop("_pos")
 
 
-def _all_metrics(ws: Workspace) -> DataFrame:
-    return metrics_frame(ws.spark, ws.snapshot, [t.name for t in TABLES], include_casts=False)
+def _counts(ws: Workspace, tables: list[TableSpec], *wanted: str) -> DataFrame:
+    """The counts of the metrics ``wanted``, and of no other rule."""
+    found = metrics_frame(ws.spark, ws.snapshot, [t.name for t in tables], include_casts=False, only=set(wanted))
+    return found.where(F.col("metric").isin(*wanted))
 
 
 def check_not_null(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """NULL counts of every NOT NULL column, on the tables as built before pruning."""
     ws = _typed_workspace(spark, snapshot_dir, root)
     pairs = [(t.name, c) for t in TABLES for c in t.not_null_columns]
-    m = _all_metrics(ws).where(F.col("metric") == "nulls")
+    m = _counts(ws, TABLES, "nulls")
     out = m.select("table_name", "column_name", F.col("value").alias("nulls"))
     return _order(out, pairs, ["table_name", "column_name"])
 
@@ -54,7 +58,7 @@ def check_not_null(spark: SparkSession, snapshot_dir: str, root: str | None = No
 def check_primary_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Repeated and NULL key values of every primary key, before pruning."""
     ws = _typed_workspace(spark, snapshot_dir, root)
-    m = _all_metrics(ws).where(F.col("metric").isin("pk_duplicate", "pk_null"))
+    m = _counts(ws, TABLES, "pk_duplicate", "pk_null")
     out = (m.groupBy("table_name").agg(
         F.first("column_name").alias("key_columns"),
         F.sum(F.when(F.col("metric") == "pk_duplicate", F.col("value"))).alias("duplicate_rows"),
@@ -66,8 +70,9 @@ def check_primary_keys(spark: SparkSession, snapshot_dir: str, root: str | None
 
 def check_unique_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Repeats of the four UNIQUE keys; rows with a NULL key part never collide."""
-    ws = _typed_workspace(spark, snapshot_dir, root)
-    m = _all_metrics(ws).where(F.col("metric") == "unique_duplicate")
+    tables = [t for t in TABLES if t.unique]
+    ws = _typed_workspace(spark, snapshot_dir, root, tables)
+    m = _counts(ws, tables, "unique_duplicate")
     out = m.select("table_name", F.col("column_name").alias("key_columns"), F.col("value").alias("duplicate_rows"))
     pairs = [("title_akas",), ("title_genres",), ("title_directors",), ("title_writers",)]
     return _order(out, pairs, ["table_name"])
@@ -75,10 +80,9 @@ def check_unique_keys(spark: SparkSession, snapshot_dir: str, root: str | None =
 
 def check_enum_domains(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Values outside the closed title type, genre and category lists."""
-    ws = _typed_workspace(spark, snapshot_dir, root)
     tables = [t for t in TABLES if t.enumerated]
-    counts = metrics_frame(spark, ws.snapshot, [t.name for t in tables], include_casts=False) \
-        .where(F.col("metric") == "enum")
+    ws = _typed_workspace(spark, snapshot_dir, root, tables)
+    counts = _counts(ws, tables, "enum")
     distinct = reduce(DataFrame.unionByName, [enum_bad_values(build(t.name, ws.snapshot), t) for t in tables])
     out = (counts.select("table_name", "column_name", F.col("value").alias("violations"))
            .join(distinct, ["table_name", "column_name"]))
@@ -89,8 +93,9 @@ def check_enum_domains(spark: SparkSession, snapshot_dir: str, root: str | None
 
 def check_max_lengths(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Values too long for their column, and values only cut for trailing spaces."""
-    ws = _typed_workspace(spark, snapshot_dir, root)
-    m = _all_metrics(ws).where(F.col("metric").isin("too_long", "cut"))
+    tables = [t for t in TABLES if t.length_limited]
+    ws = _typed_workspace(spark, snapshot_dir, root, tables)
+    m = _counts(ws, tables, "too_long", "cut")
     limits = spark.createDataFrame(
         [(t.name, c.name, c.max_length) for t in TABLES for c in t.length_limited],
         "table_name string, column_name string, max_length int")
@@ -104,12 +109,11 @@ def check_max_lengths(spark: SparkSession, snapshot_dir: str, root: str | None =
 
 
 def check_foreign_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
-    """Orphan rows of each foreign key before pruning and in the rows written.
+    """Orphan rows of each foreign key before pruning and in the rows a load keeps.
 
-    Per child table one plan marks every foreign key with a skew-safe
-    lookup in the built parent's keys; orphans after pruning are counted
-    among the rows the prune keys keep, so fail keys keep theirs (and fail
-    the load) and prune keys none.  The child tables run as concurrent jobs.
+    Both are counted the same way, the second on the pruned rows, so a
+    faulty prune shows: keys that prune keep no orphans, keys that fail a
+    load keep theirs.  The counts run as concurrent jobs.
     """
     ws = _typed_workspace(spark, snapshot_dir, root)
     parents = {n: build(n, ws.snapshot) for n in ("title_basics", "name_basics")}
@@ -117,19 +121,20 @@ def check_foreign_keys(spark: SparkSession, snapshot_dir: str, root: str | None
     for child in dict.fromkeys(fk.child_table for fk in FOREIGN_KEYS):
         fks = foreign_keys_of(child)
         rules = [KeyRule(fk.child_column, parents[fk.parent_table], fk.parent_column) for fk in fks]
-        marked, flags = mark_orphans(build(child, ws.snapshot), rules)
-        prune = [f for fk, f in zip(fks, flags) if fk.on_orphan == "prune"]
-        kept = reduce(lambda a, b: a & b, [~F.col(f) for f in prune]) if prune else F.lit(True)
-        agg = marked.agg(*[x for i, f in enumerate(flags) for x in (
-            F.count_if(F.col(f)).alias(f"b{i}"), F.count_if(F.col(f) & kept).alias(f"a{i}"))])
-        stack = ", ".join(f"'{fk.child_column}', '{fk.parent_table}', '{fk.on_orphan}', b{i}, a{i}"
-                          for i, fk in enumerate(fks))
-        frames.append(agg.selectExpr(
-            f"'{child}' AS child_table",
-            f"stack({len(fks)}, {stack}) AS (child_column, parent_table, on_orphan, orphans_before, orphans_after)"))
+        rows = build(child, ws.snapshot)
+        kept = prune_orphans(rows, prune_rules(child, parents))
+        for stage, df in (("before", rows), ("after", kept)):
+            stack = ", ".join(f"'{fk.child_column}', '{fk.parent_table}', '{fk.on_orphan}', orphans{i}"
+                              for i, fk in enumerate(fks))
+            frames.append(orphan_rows(df, rules).selectExpr(
+                f"'{child}' AS child_table", f"'{stage}' AS stage",
+                f"stack({len(fks)}, {stack}) AS (child_column, parent_table, on_orphan, orphans)"))
     with ThreadPoolExecutor(max_workers=8) as pool:
         parts = list(pool.map(lambda f: f.collect(), frames))
-    out = spark.createDataFrame([r for rows in parts for r in rows], frames[0].schema)
+    counts = spark.createDataFrame([r for rows in parts for r in rows], frames[0].schema)
+    out = counts.groupBy("child_table", "child_column", "parent_table", "on_orphan").agg(
+        F.sum(F.when(F.col("stage") == "before", F.col("orphans"))).alias("orphans_before"),
+        F.sum(F.when(F.col("stage") == "after", F.col("orphans"))).alias("orphans_after"))
     pairs = [(fk.child_table, fk.child_column) for fk in FOREIGN_KEYS]
     return _order(out, pairs, ["child_table", "child_column"])
 

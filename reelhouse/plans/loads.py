@@ -3,7 +3,8 @@
 The order of a load is fixed because it is observable: every check sees
 the built rows before pruning (a repeated key fails the load even on an
 orphan row), then orphans are pruned, the kept rows are numbered and
-written, and only then is the table published.  A load that fails
+written, their keys are checked once more, and only then is the table
+published.  A load that fails
 publishes nothing and leaves the previous version readable.
 """
 
@@ -16,10 +17,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators.integrity import prune_orphans
+from reelhouse.operators.integrity import orphan_rows, prune_orphans
 from reelhouse.plans.build import build, conform, finish, prune_rules
 from reelhouse.plans.model import DATASETS, TABLE_BY_NAME, TABLES
-from reelhouse.plans.validation import validate_all, validate_load
+from reelhouse.plans.validation import LoadError, validate_all, validate_load
 from reelhouse.plans.warehouse import Entry, Warehouse
 from reelhouse.session import new_run_id, shared_dir
 from reelhouse.sources.snapshot import Snapshot, stage_snapshot
@@ -55,19 +56,29 @@ class Workspace:
         return cls(spark, snapshot_path, root)
 
 
-def _write(ws: Workspace, name: str, built: dict[str, DataFrame], num_rows: int, fingerprint: str | None) -> Entry:
-    parents = {"title_basics": built["title_basics"], "name_basics": built["name_basics"]}
-    pruned = prune_orphans(built[name], prune_rules(name, parents))
+PARENTS = ("title_basics", "name_basics")
+
+
+def require_parents(ws: Workspace, name: str, path: str, parents: dict[str, DataFrame]) -> None:
+    """Refuse to publish rows of ``name`` stored at ``path`` that lack a parent after pruning."""
+    rules = prune_rules(name, parents)
+    if not rules:
+        return
+    left = orphan_rows(ws.spark.read.parquet(path), rules).first()
+    if any(left):
+        raise LoadError(f"load of {name}: orphans remain after pruning: "
+                        + ", ".join(f"{r.column} {n}" for r, n in zip(rules, left) if n))
+
+
+def _write(ws: Workspace, name: str, built: DataFrame, parents: dict[str, DataFrame], num_rows: int,
+           fingerprint: str | None) -> Entry:
+    pruned = prune_orphans(built, prune_rules(name, parents))
     final = finish(name, pruned, ws.work_path(f"ids/{name}"))
     path, written = ws.warehouse.write_table(name, final)
+    require_parents(ws, name, path, parents)
     return Entry(name, path, None, fingerprint, num_rows, num_rows - written, written)
 
 
-def _built(src, names: list[str]) -> dict[str, DataFrame]:
-    wanted = set(names) | {"title_basics", "name_basics"}
-    return {n: build(n, src) for n in wanted}
-
-
 def load_table(ws: Workspace, name: str, src=None, fingerprint: str | None = None) -> Entry:
     """Load one table from the workspace's snapshot and publish it alone.
 
@@ -76,7 +87,8 @@ def load_table(ws: Workspace, name: str, src=None, fingerprint: str | None = Non
     src = src or ws.snapshot
     ws.snapshot.require_complete()
     found = validate_load(src, name)
-    entry = _write(ws, name, _built(src, [name]), found[(name, "rows", "")], fingerprint)
+    parents = {p: build(p, src) for p in PARENTS}
+    entry = _write(ws, name, build(name, src), parents, found[(name, "rows", "")], fingerprint)
     ws.warehouse.commit([entry])
     return entry
 
@@ -93,8 +105,9 @@ def refresh(ws: Workspace, parallelism: int = 8) -> list[Entry]:
 
     Steps: check the snapshot is complete; stage every dump once as typed
     Parquet (the raw text is parsed exactly once); run every rule of every
-    table in one job; write the eleven tables, several at a time; publish
-    them with a single commit.  Any failure before the commit leaves the
+    table in one job; write titles and people; write the other tables,
+    several at a time, pruned against the keys just written; publish all
+    with a single commit.  Any failure before the commit leaves the
     previous version in place; folders written by a failed or stopped run
     are never named by a commit, so they are never read.
     """
@@ -102,11 +115,15 @@ def refresh(ws: Workspace, parallelism: int = 8) -> list[Entry]:
     fingerprint = ws.snapshot.fingerprint()
     staged, _ = stage_snapshot(ws.snapshot, ws.work_path("staged"))
     found = validate_all(staged)
-    built = _built(staged, [t.name for t in TABLES])
-    names = [t.name for t in TABLES]
+    parents: dict[str, DataFrame] = {}
+
+    def write(name: str) -> Entry:
+        return _write(ws, name, build(name, staged), parents, found[(name, "rows", "")], fingerprint)
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        entries = list(pool.map(
-            lambda n: _write(ws, n, built, found[(n, "rows", "")], fingerprint), names))
+        entries = list(pool.map(write, PARENTS))
+        parents |= {e.table_name: ws.spark.read.parquet(e.path) for e in entries}
+        entries += pool.map(write, [t.name for t in TABLES if t.name not in PARENTS])
     ws.warehouse.commit(entries, replace_all=True)
     return entries
 
@@ -140,6 +157,5 @@ def loaded_rows(ws: Workspace, name: str, src=None, validate: bool = True) -> Da
     src = src or ws.snapshot
     if validate:
         validate_load(src, name)
-    built = _built(src, [name])
-    parents = {"title_basics": built["title_basics"], "name_basics": built["name_basics"]}
-    return conform(name, prune_orphans(built[name], prune_rules(name, parents)))
+    parents = {p: build(p, src) for p in PARENTS}
+    return conform(name, prune_orphans(build(name, src), prune_rules(name, parents)))

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup
 from reelhouse.operators.profile import (
     global_max_per_row,
     key_coverage as coverage,
@@ -143,12 +142,11 @@ def crew_union_dedup(spark: SparkSession, snapshot_dir: str, root: str | None =
     """Directors and writers from the crew lists and from principals, each pair once."""
     ws = _ws(spark, snapshot_dir, root)
     validate_loads(ws.snapshot, ["title_principals", "title_directors", "title_writers"])
-    principals = loaded_rows(ws, "title_principals", validate=False)
-    parts = []
+    credits = loaded_rows(ws, "title_principals", validate=False)
+    parts = [credits.where(F.col("category").isin("director", "writer"))
+             .select(F.col("category").alias("role"), "tconst", "nconst")]
     for role, table in (("director", "title_directors"), ("writer", "title_writers")):
         parts.append(loaded_rows(ws, table, validate=False).select(F.lit(role).alias("role"), "tconst", "nconst"))
-        parts.append(principals.where(F.col("category") == role)
-                     .select(F.lit(role).alias("role"), "tconst", "nconst"))
     pairs = reduce(DataFrame.unionByName, parts)
     return pairs.where(F.col("tconst").isNotNull() & F.col("nconst").isNotNull()).distinct()
 
@@ -159,11 +157,11 @@ def episode_hierarchy(spark: SparkSession, snapshot_dir: str, root: str | None =
     episodes = loaded_rows(ws, "title_episode")
     titles = loaded_rows(ws, "title_basics", validate=False)
     own = titles.select("tconst", F.col("primary_title").alias("episode_title"))
-    # One series can own a large share of all episodes: the series lookup
-    # keeps its rows spread over many tasks.
-    with_series = lookup(episodes, "parent_tconst", titles, "tconst",
-                         {"primary_title": "series_title", "title_type": "series_type"})
-    return (with_series.join(own, "tconst")
+    series = titles.select(F.col("tconst").alias("parent_tconst"), F.col("primary_title").alias("series_title"),
+                           F.col("title_type").alias("series_type"))
+    # One series can own a large share of all episodes: adaptive execution
+    # splits its partition of a left join.
+    return (episodes.join(series, "parent_tconst", "left").join(own, "tconst")
             .select("tconst", "episode_title", "parent_tconst", "series_title", "series_type",
                     "season_number", "episode_number"))
 

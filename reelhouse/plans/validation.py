@@ -11,7 +11,6 @@ their rows are gathered: a few dozen rows whatever the data size.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +55,21 @@ def fail_key_metrics(src, name: str, built: dict[str, DataFrame]) -> DataFrame |
                              f"stack({len(keys)}, {stack}) AS (column_name, value)")
 
 
-def metric_frames(src, tables: list[str], include_casts: bool = True) -> list[DataFrame]:
+def metric_frames(src, tables: list[str], include_casts: bool = True, only: set[str] | None = None) -> list[DataFrame]:
     """One small frame of (table_name, metric, column_name, value) rows per aggregate.
 
+    ``only`` limits the work to the metrics named.
+
     Cast counts come from the raw text when ``src`` is a raw snapshot; a
     staged copy has already passed them.
     """
     needed = set(tables)
-    for t in tables:
+    with_orphans = tables if only is None or "orphans" in only else []
+    for t in with_orphans:
         needed.update(fk.parent_table for fk in fail_keys(t))
     built = {n: build(n, src) for n in needed}
-    frames = [table_metrics(built[n], TABLE_BY_NAME[n]) for n in tables]
-    for n in tables:
+    frames = [table_metrics(built[n], TABLE_BY_NAME[n], only) for n in tables]
+    for n in with_orphans:
         f = fail_key_metrics(src, n, built)
         if f is not None:
             frames.append(f)
@@ -79,27 +81,23 @@ def metric_frames(src, tables: list[str], include_casts: bool = True) -> list[Da
     return frames
 
 
-def metrics(src, tables: list[str], include_casts: bool = True) -> DataFrame:
-    """Long frame of every rule's count for the given tables, as one lazy plan."""
-    return reduce(DataFrame.unionByName, metric_frames(src, tables, include_casts))
-
-
 def collect_metrics(src, tables: list[str], include_casts: bool = True,
-                    parallelism: int = 8) -> dict[tuple[str, str, str], int]:
+                    only: set[str] | None = None, parallelism: int = 8) -> dict[tuple[str, str, str], int]:
     """Every rule's count, the aggregates running as concurrent jobs.
 
     Each aggregate returns a handful of rows; running them side by side
     lets small tables finish while large ones still scan.
     """
-    frames = metric_frames(src, tables, include_casts)
+    frames = metric_frames(src, tables, include_casts, only)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(lambda f: f.collect(), frames))
     return {(r.table_name, r.metric, r.column_name): int(r.value) for rows in parts for r in rows}
 
 
-def metrics_frame(spark, src, tables: list[str], include_casts: bool = True) -> DataFrame:
+def metrics_frame(spark, src, tables: list[str], include_casts: bool = True,
+                  only: set[str] | None = None) -> DataFrame:
     """The collected counts of :func:`collect_metrics` as a small DataFrame."""
-    found = collect_metrics(src, tables, include_casts)
+    found = collect_metrics(src, tables, include_casts, only)
     return spark.createDataFrame([(t, m, c, v) for (t, m, c), v in found.items()],
                                  "table_name string, metric string, column_name string, value bigint")
 

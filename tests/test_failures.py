@@ -72,3 +72,21 @@ def test_missing_dump_is_named(spark, root):
     with pytest.raises(SnapshotError, match="title.crew"):
         refresh(ws)
     assert ws.warehouse.current() == (0, {})
+
+
+def test_faulty_prune_is_noticed(spark, monkeypatch):
+    """Without pruning a load refuses to publish, and the report counts the orphans left."""
+    from reelhouse.plans import checks, loads
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    snapshot = write_snapshot(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ws = Workspace(spark, snapshot, root)
+    sound = {(r.child_table, r.child_column): r.orphans_after for r in checks.check_foreign_keys(spark, snapshot, root).collect()}
+    assert set(sound.values()) == {0}
+    for module in (checks, loads):
+        monkeypatch.setattr(module, "prune_orphans", lambda child, rules: child)
+    with pytest.raises(LoadError, match="orphans remain after pruning"):
+        loads.load_table(ws, "title_principals")
+    assert ws.warehouse.current()[1] == {}
+    broken = checks.check_foreign_keys(spark, snapshot, root).where("child_table = 'title_principals'").collect()
+    assert sum(r.orphans_after for r in broken) > 0
+    assert all(r.orphans_after == r.orphans_before for r in broken)

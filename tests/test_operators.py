@@ -121,18 +121,20 @@ def test_partition_null_and_empty_are_distinct(spark, root_factory):
     assert "PartitionFilters: [isnull(p_p" in plan
 
 
-def test_hot_keys_take_the_broadcast_path(spark):
-    from reelhouse.operators.integrity import mark_orphans
-    from reelhouse.operators.joins import hot_keys
-    rows = [("hot", i) for i in range(300)] + [("gone", i) for i in range(200)] + \
-           [("a", 1), ("b", 2), (None, 3), ("x", 4)]
-    child = spark.createDataFrame(rows, "k string, v int")
-    parent = spark.createDataFrame([("hot",), ("a",), ("b",)], "k string")
-    assert sorted(r._hot_key for r in hot_keys(child, "k", max_hot_keys=4, min_rows=100).collect()) == ["gone", "hot"]
-    marked, flags = mark_orphans(child, [KeyRule("k", parent, "k")], min_hot_rows=100)
-    got = sorted((r.k or "", r.v, r[flags[0]]) for r in marked.collect())
-    expected = sorted((k or "", v, k is not None and k not in ("hot", "a", "b")) for k, v in rows)
-    assert got == expected
+def test_prune_with_mostly_null_and_repeated_keys(spark):
+    rows = [(None, i) for i in range(300)] + [("gone", i) for i in range(200)] + [("a", i) for i in range(200)] + [("x", 1)]
+    child = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    parent = spark.createDataFrame([("a",), ("b",)], "k string")
+    kept = prune_orphans(child, [KeyRule("k", parent, "k")])
+    assert {r.k: r["count"] for r in kept.groupBy("k").count().collect()} == {None: 300, "a": 200}
+
+
+def test_partitioned_write_makes_few_files(spark, root_factory):
+    spec = TableSpec("t", (Column("k", "int"), Column("p", "string")))
+    df = spark.createDataFrame([(i, f"v{i % 5}") for i in range(500)], spec.ddl).repartition(8)
+    path = root_factory()
+    write_partitioned(df, "p", path)
+    assert len(read_partitioned(spark, spec, "p", path).inputFiles()) == 5
 
 
 def test_slice_rows(spark):
@@ -151,27 +153,14 @@ def test_create_missing_tables_keeps_types(spark, root):
     assert wh.columns("title_akas")[0] == "id"
 
 
-def test_lookup_matches_plain_join_with_hot_keys(spark):
-    from reelhouse.operators.joins import lookup
-    rows = [("s1", i) for i in range(300)] + [("s2", i) for i in range(5)] + [(None, 1), ("zz", 2)]
-    child = spark.createDataFrame(rows, "k string, v int")
-    dim = spark.createDataFrame([("s1", "Big Show", "tvSeries"), ("s2", "Small", "movie")], "k string, t string, y string")
-    got = lookup(child, "k", dim, "k", {"t": "title", "y": "kind"}, min_hot_rows=100)
-    assert got.columns == ["k", "v", "title", "kind"]
-    plain = child.join(dim.withColumnsRenamed({"k": "dk", "t": "title", "y": "kind"}),
-                       F.col("k") == F.col("dk"), "left").drop("dk")
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-
-
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.sampled_from(["p1", "p2", "p3", "x", "", "P1"])), max_size=60),
-       st.sets(st.sampled_from(["p1", "p2", "p3", "q"]), max_size=4),
-       st.integers(1, 50))
-def test_prune_matches_brute_force(spark, keys, parent_keys, min_hot):
+       st.sets(st.sampled_from(["p1", "p2", "p3", "q"]), max_size=4))
+def test_prune_matches_brute_force(spark, keys, parent_keys):
     from reelhouse.operators.integrity import mark_orphans
     child = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v int").repartition(3)
     parent = spark.createDataFrame([(k,) for k in parent_keys], "k string")
-    marked, flags = mark_orphans(child, [KeyRule("k", parent, "k")], min_hot_rows=min_hot)
+    marked, flags = mark_orphans(child, [KeyRule("k", parent, "k")])
     got = {r.v: r[flags[0]] for r in marked.collect()}
     assert got == {i: (k is not None and k not in parent_keys) for i, k in enumerate(keys)}
     kept = prune_orphans(child, [KeyRule("k", parent, "k")])
