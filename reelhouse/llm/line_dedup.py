@@ -8,7 +8,8 @@ component keeps one line: the first one of its smallest doc_id.
 Lines end at ``\\n`` and are compared after trimming ASCII white space, with
 A-Z lower-cased.  Blank lines are always kept.  A line shorter than a run is
 one run.  A null text has no lines and stays null.  Repeated rows (same id
-and text) count as one document and keep the same lines.  Equal lines are
+and text) count as one document and keep the same lines; rows that share
+only the id, or have none, are documents of their own.  Equal lines are
 recognised by 64-bit digests.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
@@ -47,7 +48,7 @@ class Lines:
         self.data = data
         full = np.flatnonzero(np.diff(offsets) > 0)
         ends = np.flatnonzero(data == 10)
-            # a line end that closes a text opens one more, empty line of that text
+        # a line end that closes a text opens one more, empty line of that text
         start_row = np.concatenate((full, np.searchsorted(offsets, ends, side="right") - 1))
         order = np.lexsort((np.concatenate((offsets[full], ends + 1)), start_row))
         self.row, start = start_row[order], np.concatenate((offsets[full], ends + 1))[order]
@@ -96,9 +97,14 @@ def line_sets(stored: list[bytes]) -> list[np.ndarray]:
     return out
 
 
+def document_key() -> Column:
+    """Tells apart documents that share an id, or have none, but not their text."""
+    return F.xxhash64("doc_id", "text").alias("doc")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and the numbers of the lines (from 0) that another line stands for."""
-    docs = docs.select("doc_id", "text")
+    """doc (see document_key) and the numbers of its lines (from 0) that another line stands for."""
+    docs = docs.select("doc_id", "text", document_key())
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +117,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 keys = band_keys(*lines.runs(first)) if len(first) else np.empty((0, BANDS), np.int64)
                 signed = np.zeros(len(inked), bool)
                 signed[np.searchsorted(inked, first)] = True
+                row = pa.array(lines.row[inked])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(lines.row[inked])), pa.array(lines.number[inked]), pa.array(lines.digest[inked]),
+                    [part.column("doc_id").take(row), part.column("doc").take(row), pa.array(lines.number[inked]), pa.array(lines.digest[inked]),
                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(signed * BANDS))), pa.int32()), pa.array(keys.ravel()))],
-                    ["doc_id", "line", "id", "bands"])
+                    ["doc_id", "doc", "line", "id", "bands"])
 
-    places = saved(docs.mapInArrow(sign, f"doc_id {kind}, line bigint, id bigint, bands array<bigint>"), "lines")
-    distinct = places.where("size(bands) > 0").groupBy("id").agg(F.first("bands").alias("bands"))
+    places = saved(docs.mapInArrow(sign, f"doc_id {kind}, doc bigint, line bigint, id bigint, bands array<bigint>"), "lines")
+    # equal lines have equal bands; a minimum for each band, unlike one array, can be kept in a hash table
+    distinct = (places.where("size(bands) > 0").groupBy("id").agg(*(F.min(F.col("bands")[k]).alias(f"band_{k}") for k in range(BANDS)))
+                .select("id", F.array(*(f"band_{k}" for k in range(BANDS))).alias("bands")))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = docs.sparkSession.sparkContext.broadcast(sieve(ids))
@@ -132,15 +141,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     stored = [data[a:b] for a, b in zip(lines.start[inked[first]].tolist(), lines.stop[inked[first]].tolist())]
                     yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(stored, pa.binary())], ["id", "stored"])
 
-        return docs.mapInArrow(scan, "id bigint, stored binary").groupBy("id").agg(F.first("stored").alias("stored"))
+        return docs.select("text").mapInArrow(scan, "id bigint, stored binary").groupBy("id").agg(F.first("stored").alias("stored"))
 
     roots = components(similar_links(distinct, sets_of, PERCENT, line_sets)).withColumnRenamed("node", "id")
-    firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    rooted = firsts.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    kept = saved(rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-                 .join(rooted.select("root", "id"), "root").select("id", "kept"), "kept-lines")
-    return (places.select("doc_id", "line", "id").join(kept, "id").where(~F.struct("doc_id", "line").eqNullSafe(F.col("kept")))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("repeated")))
+    # the document that keeps its line: the one with the smallest doc_id
+    keeper = F.coalesce(F.min_by("doc", "doc_id"), F.min("doc")).alias("doc")
+    # a line that occurs once and resembles no other needs no further look
+    met = (places.groupBy("id").agg(F.min("doc_id").alias("doc_id"), keeper, F.count("*").alias("n")).join(roots, "id", "left")
+           .where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "id")))
+    groups = saved(met.groupBy("root").agg(keeper).withColumnRenamed("doc", "keeper").join(met.select("root", "id"), "root"), "line-groups")
+    # dealt out by document once, for both groupings
+    own = places.select("doc", "line", "id").join(groups, "id").repartition("doc").groupBy("doc", "root", "keeper").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    gone = F.when(F.col("doc") == F.col("keeper"), F.slice("lines", 2, F.size("lines"))).otherwise(F.col("lines"))
+    return own.select("doc", gone.alias("gone")).where("size(gone) > 0").groupBy("doc").agg(F.flatten(F.collect_list("gone")).alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -148,8 +161,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     deduplicated: a struct of n_lines and n_removed.
     """
-    found = repeated_lines(docs).select(F.col("doc_id").alias("of"), "repeated")
-    joined = docs.select(F.struct("*").alias("record")).join(found, F.col("record.doc_id").eqNullSafe(F.col("of")), "left")
+    found = repeated_lines(docs)
+    joined = docs.select(F.struct("*").alias("record"), document_key()).join(found, "doc", "left")
     lines = F.split("record.text", "\n", -1)
     removed = F.coalesce("repeated", F.array().cast("array<bigint>"))
     left = F.when(F.size(removed) == 0, F.col("record.text")).otherwise(

@@ -127,7 +127,8 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     draw = F.xxhash64("key")
     pivots = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.min(F.col("id").bitwiseXOR(draw)).alias("drawn")).where("n > 1")
               .select("key", "n", F.col("drawn").bitwiseXOR(draw).alias("pivot")))
-    crowded = saved(buckets.join(pivots, "key").select("key", "id", "n", "pivot"), "buckets")
+    # hashing the shared keys spares a sort of all members
+    crowded = saved(buckets.join(pivots.hint("shuffle_hash"), "key").select("key", "id", "n", "pivot"), "buckets")
     sets = saved(sets_of(crowded.select("id").distinct()), "sets")
     pairs = crowded.where(F.col("id") != F.col("pivot")).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     pairs = (pairs.join(sets.select(F.col("id").alias("a"), F.col("stored").alias("set_a")), "a")

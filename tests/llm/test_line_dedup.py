@@ -42,3 +42,9 @@ def test_odd_rows_and_clashing_columns(spark):
     out = drop_repeated_lines(docs)
     assert out.columns == ["doc_id", "text", "line", "deduplicated"] and out.count() == 4
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_lose_only_their_own_lines(spark):
+    rows = [(None, "first line of one text\nshared line of both texts"), (None, "shared line of both texts\nsecond line of another text"), (7, "shared line of both texts")]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in out) == ["first line of one text", "second line of another text", "shared line of both texts"]
