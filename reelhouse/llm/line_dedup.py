@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
 from reelhouse.llm.scratch import saved
-from reelhouse.llm.similarity import passes, sieve, similar_links
+from reelhouse.llm.similarity import Sets, passes, sieve, similar_links
 from reelhouse.llm.textscan import _BASE, _BYTE_VALUES, _INVERSE, mix, powers, slices, utf8
 
 #: Characters in a run: long enough that unrelated lines share almost none.
@@ -87,14 +87,10 @@ def band_keys(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return keys.T.copy().view(np.int64)
 
 
-def line_sets(stored: list[bytes]) -> list[np.ndarray]:
-    """The distinct run hashes of lines stored as their trimmed bytes."""
-    out = []
-    for at in range(0, len(stored), 500):
-        lines = Lines(pa.array(stored[at:at + 500], pa.binary()))
-        found, ends = lines.runs(np.arange(len(lines.start)))
-        out += [np.unique(found[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-    return out
+def line_sets(stored: list[bytes]) -> Sets:
+    """The run hashes of lines stored as their trimmed bytes."""
+    lines = Lines(pa.array(stored, pa.binary()))
+    return lines.runs(np.arange(len(lines.start)))
 
 
 def document_key() -> Column:

@@ -14,14 +14,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
 from reelhouse.llm.scratch import saved
+from reelhouse.llm.textscan import slices
 
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 400
+#: Bytes of stored sets compared at once (one pair or block at least).
+PAIR_BYTES = 1 << 20
+#: Bits of a number that hold a member's hash; the others number up to 4096 sets, five times the members two blocks have.
+HASH_BITS = np.uint64(52)
 SIEVE_BITS = 1 << 27
 
 
@@ -42,49 +48,65 @@ def passes(table: bytes, ids: np.ndarray) -> np.ndarray:
     return (bits >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted arrays of distinct hashes share ``percent`` of their union."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    both = np.concatenate((a, b))
-    both.sort(kind="stable")
-    shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= percent * (len(both) - shared)
+#: Sets as all their 64-bit hashes, one set after another, and where each set ends.
+Sets = tuple[np.ndarray, np.ndarray]
+Unpack = Callable[[list[bytes]], Sets]
 
 
-def hashes(stored: list[bytes]) -> list[np.ndarray]:
-    """Sets stored as the bytes of their sorted distinct 64-bit hashes."""
-    return [np.frombuffer(s, np.uint64) for s in stored]
+def hashes(stored: list[bytes]) -> Sets:
+    """Sets stored as the bytes of their hashes."""
+    return np.frombuffer(b"".join(stored), np.uint64), np.cumsum([len(s) // 8 for s in stored], dtype=np.int64)
 
 
-Unpack = Callable[[list[bytes]], list[np.ndarray]]
+def members_of(sets: Sets) -> np.ndarray:
+    """Distinct members of up to 4096 sets, sorted: the set's number in the top bits, HASH_BITS of the hash below."""
+    values, ends = sets
+    owner = np.repeat(np.arange(len(ends), dtype=np.uint64), np.diff(ends, prepend=0))
+    keys = np.sort((owner << HASH_BITS) | (values >> (np.uint64(64) - HASH_BITS)))
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
+def sizes_of(members: np.ndarray, number: int) -> np.ndarray:
+    return np.bincount((members >> HASH_BITS).astype(np.int64), minlength=number)
+
+
+def similar(a: Sets, b: Sets, percent: int) -> np.ndarray:
+    """Whether each set of ``a`` shares ``percent`` of the union with its counterpart in ``b``."""
+    number = len(a[1])
+    both = np.sort(np.concatenate((members_of(a), members_of(b))))
+    shared = sizes_of(both[1:][both[1:] == both[:-1]], number)
+    return 100 * shared >= percent * (sizes_of(both, number) - shared)
 
 
 def _confirm(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                pairs = zip(unpack(part.column("set_a").to_pylist()), unpack(part.column("set_b").to_pylist()))
-                yield part.select(["a", "b"]).filter(pa.array([similar(a, b, percent) for a, b in pairs], pa.bool_()))
+            for few in (b for a in slices(batch, "set_a", PAIR_BYTES) for b in slices(a, "set_b", PAIR_BYTES)):
+                for at in range(0, len(few), 1000):
+                    part = few.slice(at, 1000)
+                    good = similar(unpack(part.column("set_a").to_pylist()), unpack(part.column("set_b").to_pylist()), percent)
+                    yield part.select(["a", "b"]).filter(pa.array(good))
     return run
 
 
-def _link_block(ids: np.ndarray, root: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _link_block(ids: np.ndarray, root: np.ndarray, sets: Sets, percent: int) -> list[tuple[int, int]]:
     """Links between the components met in one block."""
-    sizes = np.array([len(s) for s in sets])
-    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(every, kind="stable")
-    every, owner, root = every[order], owner[order], root.copy()
+    members = members_of(sets)
+    sizes = sizes_of(members, len(ids))
+    ends = np.cumsum(sizes)
+    owner, value = np.repeat(np.arange(len(ids)), sizes), members & ((np.uint64(1) << HASH_BITS) - np.uint64(1))
+    order = np.argsort(value, kind="stable")
+    every, by_value, root = value[order], owner[order], root.copy()
+    # of two linked sets in different components, one lies outside the largest component
+    _, component, count = np.unique(root, return_inverse=True, return_counts=True)
     found = []
-    for k in range(len(ids)):
-        if (root == root[k]).all():
-            break
-        low, high = np.searchsorted(every, sets[k]), np.searchsorted(every, sets[k], side="right")
+    for k in np.flatnonzero(component != count.argmax()).tolist():
+        own = value[ends[k] - sizes[k]:ends[k]]
+        low, high = np.searchsorted(every, own), np.searchsorted(every, own, side="right")
         width = high - low
         place = np.repeat(low - np.cumsum(width) + width, width) + np.arange(width.sum())
-        shared = np.bincount(owner[place], minlength=len(ids))
-        for j in np.flatnonzero((100 * shared >= percent * (sizes + sizes[k] - shared)) & (root != root[k])):
+        shared = np.bincount(by_value[place], minlength=len(ids))
+        for j in np.flatnonzero((100 * shared >= percent * (sizes + sizes[k] - shared)) & (root != root[k])).tolist():
             if root[j] != root[k]:
                 found.append((int(ids[k]), int(ids[j])))
                 root[root == root[j]] = root[k]
@@ -94,10 +116,17 @@ def _link_block(ids: np.ndarray, root: np.ndarray, sets: list[np.ndarray], perce
 def _compare_blocks(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Reads rows sorted by block and compares block by block; sets are unpacked for many blocks at once."""
 
-    def compare(rows: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
-        ids, root, sets = rows["id"].to_numpy(), rows["root"].to_numpy(), unpack(rows["stored"].to_pylist())
-        found = [link for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()) for link in _link_block(ids[a:b], root[a:b], sets[a:b], percent)]
-        return pa.RecordBatch.from_arrays([pa.array([link[k] for link in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+    def compare(rows: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+        before = np.append(0, np.cumsum(pc.binary_length(rows["stored"]).to_numpy(), dtype=np.int64))[edges]
+        cuts = np.flatnonzero(np.diff(before[:-1] // PAIR_BYTES, prepend=-1))
+        for first, last in zip(cuts.tolist(), [*cuts[1:].tolist(), len(edges) - 1]):
+            part, inner = rows.slice(int(edges[first]), int(edges[last] - edges[first])), (edges[first:last + 1] - edges[first]).tolist()
+            ids, root = part["id"].to_numpy(), part["root"].to_numpy()
+            values, ends = unpack(part["stored"].to_pylist())
+            ends = np.append(0, ends)
+            found = [link for a, b in zip(inner[:-1], inner[1:])
+                     for link in _link_block(ids[a:b], root[a:b], (values[ends[a]:ends[b]], ends[a + 1:b + 1] - ends[a]), percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -107,10 +136,10 @@ def _compare_blocks(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.Recor
             block = [rows[c].to_numpy() for c in ("key", "x", "y")]
             edges = np.concatenate(([0], np.flatnonzero(np.any([c[1:] != c[:-1] for c in block], axis=0)) + 1)) if len(rows) else np.zeros(1, np.int64)
             if len(edges) > 1:
-                yield compare(rows.slice(0, int(edges[-1])), edges)
+                yield from compare(rows.slice(0, int(edges[-1])), edges)
             held = rows.slice(int(edges[-1]))
         if held is not None and len(held):
-            yield compare(held, np.array([0, len(held)]))
+            yield from compare(held, np.array([0, len(held)]))
     return run
 
 
@@ -119,7 +148,7 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
 
     members: id (a digest of the set) and bands (array of bigint).
     sets_of: for a table of ids, their sets as id and ``stored``; it may
-    return others too.  unpack turns stored sets into sorted distinct hashes.
+    return others too.  unpack turns stored sets into hashes, which may repeat within a set.
     """
     # dealt out by key once, for the counts and for the join with them
     buckets = members.select("id", F.explode("bands").alias("key")).repartition("key")
