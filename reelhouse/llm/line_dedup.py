@@ -27,10 +27,11 @@ from reelhouse.llm.scratch import saved
 from reelhouse.llm.similarity import Sets, passes, sieve, similar_links
 from reelhouse.llm.textscan import _BASE, _BYTE_VALUES, _INVERSE, mix, powers, slices, utf8
 
-#: Characters in a run: long enough that unrelated lines share almost none.
-RUN = 9
-#: 10 bands of 3 values: a pair that shares 0.8 of its union misses them all with probability 0.0008, at 0.9 under 0.00001.
-BANDS, ROWS = 10, 3
+#: Characters in a run: short enough that lines of 50 characters still share 0.8 of their union when one letter differs.
+RUN = 5
+#: 18 bands of 5 values: a pair that shares 0.8 of its union misses them all with probability 0.0008, at 0.9 under 0.00001.
+#: Unrelated lines share many short runs; with fewer values in a band most of them would meet.
+BANDS, ROWS = 18, 5
 PERCENT = 80
 SLICE = 1 << 18
 _VALUE = _BYTE_VALUES.copy()

@@ -48,3 +48,17 @@ def test_documents_without_an_id_lose_only_their_own_lines(spark):
     rows = [(None, "first line of one text\nshared line of both texts"), (None, "shared line of both texts\nsecond line of another text"), (7, "shared line of both texts")]
     out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted(r.text for r in out) == ["first line of one text", "second line of another text", "shared line of both texts"]
+
+
+def test_lines_that_differ_in_one_letter_or_word_are_repeats(spark, documents):
+    pairs = [
+        ("Please read about the hours before you visit us all.", "Please read about the tours before you visit us all."),
+        ("The ferry to the northern islands leaves at seven every day.", "The ferry to the northern islands leaves at seven every week."),
+        ("Subscribe to our letter and never miss a recipe from the kitchen.", "Subscribe to our letter and never miss a recipe from the kitchens."),
+        ("All prices include tax, and delivery is free for orders above fifty.", "All prices include tax, and delivery is free for orders above forty."),
+        ("Our gardeners answer every question about roses, hedges, lawns and old apple trees.", "Our gardeners answer every question about roses, hedges, lawns and odd apple trees."),
+        ("The museum shows paintings, maps and letters from three centuries of trade on the river.", "The museum shows paintings, coins and letters from three centuries of trade on the river."),
+    ]
+    apart = ["The night train to the coast stops at every village.", "The night train to the hills skips almost all villages."]
+    left = {r.doc_id: r.text for r in drop_repeated_lines(documents([line for pair in pairs for line in pair] + apart)).collect()}
+    assert left == {k: line for k, line in enumerate(x for first, _ in pairs for x in (first, ""))} | {2 * len(pairs) + k: line for k, line in enumerate(apart)}
