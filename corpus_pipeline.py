@@ -40,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     left = line_dedup.drop_repeated_lines(docs)
-    emptied = (F.col("deduplicated.n_removed") > 0) & (F.trim("text") == "")
+    emptied = (F.col("deduplicated.n_removed") > 0) & (F.trim("text", F.lit(line_dedup.WHITE_SPACE)) == "")
     return left.where(~F.coalesce(emptied, F.lit(False))).select(docs.columns)
 
 

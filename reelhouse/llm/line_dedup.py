@@ -36,8 +36,10 @@ PERCENT = 80
 SLICE = 1 << 18
 _VALUE = _BYTE_VALUES.copy()
 _VALUE[65:91] = _VALUE[97:123]
+#: A line or text of nothing else is blank.
+WHITE_SPACE = "\t\n\v\f\r "
 _BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+_BLANK[list(WHITE_SPACE.encode())] = True
 _FACTORS = np.random.default_rng(62).integers(1, 1 << 32, (BANDS * ROWS, 2), dtype=np.uint32) | np.uint32(1)
 
 
