@@ -34,5 +34,6 @@ def explode_list(df: DataFrame, keep: list[str], list_col: str, item: str, keep_
     return df.select(*keep, gen(split_list(F.col(list_col))).alias(item))
 
 
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
+def filter_not_null(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows in which every one of ``cols`` is present."""
+    return df.dropna("any", subset=list(cols))

@@ -20,7 +20,7 @@ from reelhouse.functions.text import fit_varchar, strip_list_punctuation
 from reelhouse.operators.ids import assign_ids
 from reelhouse.operators.integrity import KeyRule
 from reelhouse.operators.normalize import explode_list, project_drop, project_rename
-from reelhouse.plans.model import KEY_LENGTH, TABLE_BY_NAME, foreign_keys_of
+from reelhouse.plans.model import KEY_LENGTH, TABLE_BY_NAME, TITLE_KEYS, foreign_keys_of
 
 
 class TypedSource(Protocol):
@@ -104,10 +104,15 @@ BUILDERS: dict[str, Callable] = {
 }
 
 
-def build(name: str, src: TypedSource) -> DataFrame:
-    """The table's rows before pruning, in declared column order, without an id."""
+def build(name: str, src: TypedSource, cut_keys: bool = True) -> DataFrame:
+    """The table's rows before pruning, in declared column order, without an id.
+
+    Title keys are cut to their stored length here, so that checks and joins
+    see the keys as every table stores them; ``cut_keys`` off leaves them as given.
+    """
     spec = TABLE_BY_NAME[name]
-    return BUILDERS[name](src).select(*spec.built_columns)
+    cut = set(TITLE_KEYS if cut_keys else ())
+    return BUILDERS[name](src).select(*[fit_varchar(F.col(c), KEY_LENGTH).alias(c) if c in cut else c for c in spec.built_columns])
 
 
 def prune_rules(name: str, parents: dict[str, DataFrame]) -> list[KeyRule]:
@@ -123,8 +128,8 @@ def fail_keys(name: str) -> list:
 
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Fit values to their storage: surplus trailing spaces beyond a
-    length limit are cut, as a ``varchar(n)`` column stores them.  Keys are
-    kept exactly as given."""
+    length limit are cut, as a ``varchar(n)`` column stores them.  Person keys are
+    kept exactly as given; title keys were cut when the rows were built."""
     spec = TABLE_BY_NAME[name]
     fitted = {c.name: fit_varchar(F.col(c.name), c.max_length)
               for c in spec.length_limited if c.max_length != KEY_LENGTH}

@@ -1,8 +1,9 @@
 """Constraint reports over the tables as built before pruning.
 
-Each report first requires every raw field to pass its typed read (a
-snapshot that cannot be typed has no built tables), then counts the
-violations of the one rule it reports, in one aggregate per table.
+Each report first stages the dumps it reads, which requires every raw field
+to pass its typed read (a snapshot that cannot be typed has no built tables),
+then counts the violations of the one rule it reports, in one aggregate per
+table.
 """
 
 from __future__ import annotations
@@ -21,16 +22,12 @@ from reelhouse.plans.model import FOREIGN_KEYS, TABLE_SOURCES, TABLES, foreign_k
 from reelhouse.specs import TableSpec
 from reelhouse.plans.validation import metrics_frame
 from reelhouse.sources.snapshot import raw_cast_violations as cast_violation_rows
-from reelhouse.sources.snapshot import require_castable
+from reelhouse.sources.snapshot import StagedSnapshot
 
 
-def _typed_workspace(spark: SparkSession, snapshot_dir: str, root: str | None,
-                     tables: list[TableSpec] = TABLES) -> Workspace:
-    """The workspace, once every dump that ``tables`` are built from passes its typed read."""
-    ws = Workspace.for_snapshot(spark, snapshot_dir, root)
-    ws.snapshot.require_complete()
-    require_castable(ws.snapshot, sorted({raw for t in tables for raw in TABLE_SOURCES[t.name]}))
-    return ws
+def _typed(spark: SparkSession, snapshot_dir: str, root: str | None, tables: list[TableSpec] = TABLES) -> StagedSnapshot:
+    """The staged dumps that ``tables`` are built from; a field that fails its typed read is an error."""
+    return Workspace.for_snapshot(spark, snapshot_dir, root).staged(sorted({raw for t in tables for raw in TABLE_SOURCES[t.name]}))
 
 
 def _order(df: DataFrame, pairs: list[tuple[str, ...]], cols: list[str]) -> DataFrame:
@@ -40,25 +37,25 @@ def _order(df: DataFrame, pairs: list[tuple[str, ...]], cols: list[str]) -> Data
     return df.withColumn("_pos", pos[key]).orderBy("_pos").drop("_pos")
 
 
-def _counts(ws: Workspace, tables: list[TableSpec], *wanted: str) -> DataFrame:
+def _counts(src: StagedSnapshot, tables: list[TableSpec], *wanted: str) -> DataFrame:
     """The counts of the metrics ``wanted``, and of no other rule."""
-    found = metrics_frame(ws.spark, ws.snapshot, [t.name for t in tables], include_casts=False, only=set(wanted))
+    found = metrics_frame(src.spark, src, [t.name for t in tables], include_casts=False, only=set(wanted))
     return found.where(F.col("metric").isin(*wanted))
 
 
 def check_not_null(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """NULL counts of every NOT NULL column, on the tables as built before pruning."""
-    ws = _typed_workspace(spark, snapshot_dir, root)
+    src = _typed(spark, snapshot_dir, root)
     pairs = [(t.name, c) for t in TABLES for c in t.not_null_columns]
-    m = _counts(ws, TABLES, "nulls")
+    m = _counts(src, TABLES, "nulls")
     out = m.select("table_name", "column_name", F.col("value").alias("nulls"))
     return _order(out, pairs, ["table_name", "column_name"])
 
 
 def check_primary_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Repeated and NULL key values of every primary key, before pruning."""
-    ws = _typed_workspace(spark, snapshot_dir, root)
-    m = _counts(ws, TABLES, "pk_duplicate", "pk_null")
+    src = _typed(spark, snapshot_dir, root)
+    m = _counts(src, TABLES, "pk_duplicate", "pk_null")
     out = (m.groupBy("table_name").agg(
         F.first("column_name").alias("key_columns"),
         F.sum(F.when(F.col("metric") == "pk_duplicate", F.col("value"))).alias("duplicate_rows"),
@@ -71,8 +68,8 @@ def check_primary_keys(spark: SparkSession, snapshot_dir: str, root: str | None
 def check_unique_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Repeats of the four UNIQUE keys; rows with a NULL key part never collide."""
     tables = [t for t in TABLES if t.unique]
-    ws = _typed_workspace(spark, snapshot_dir, root, tables)
-    m = _counts(ws, tables, "unique_duplicate")
+    src = _typed(spark, snapshot_dir, root, tables)
+    m = _counts(src, tables, "unique_duplicate")
     out = m.select("table_name", F.col("column_name").alias("key_columns"), F.col("value").alias("duplicate_rows"))
     pairs = [("title_akas",), ("title_genres",), ("title_directors",), ("title_writers",)]
     return _order(out, pairs, ["table_name"])
@@ -81,9 +78,9 @@ def check_unique_keys(spark: SparkSession, snapshot_dir: str, root: str | None =
 def check_enum_domains(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Values outside the closed title type, genre and category lists."""
     tables = [t for t in TABLES if t.enumerated]
-    ws = _typed_workspace(spark, snapshot_dir, root, tables)
-    counts = _counts(ws, tables, "enum")
-    distinct = reduce(DataFrame.unionByName, [enum_bad_values(build(t.name, ws.snapshot), t) for t in tables])
+    src = _typed(spark, snapshot_dir, root, tables)
+    counts = _counts(src, tables, "enum")
+    distinct = reduce(DataFrame.unionByName, [enum_bad_values(build(t.name, src), t) for t in tables])
     out = (counts.select("table_name", "column_name", F.col("value").alias("violations"))
            .join(distinct, ["table_name", "column_name"]))
     pairs = [(t.name, c.name) for t in tables for c in t.enumerated]
@@ -94,8 +91,8 @@ def check_enum_domains(spark: SparkSession, snapshot_dir: str, root: str | None
 def check_max_lengths(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Values too long for their column, and values only cut for trailing spaces."""
     tables = [t for t in TABLES if t.length_limited]
-    ws = _typed_workspace(spark, snapshot_dir, root, tables)
-    m = _counts(ws, tables, "too_long", "cut")
+    src = _typed(spark, snapshot_dir, root, tables)
+    m = _counts(src, tables, "too_long", "cut")
     limits = spark.createDataFrame(
         [(t.name, c.name, c.max_length) for t in TABLES for c in t.length_limited],
         "table_name string, column_name string, max_length int")
@@ -115,13 +112,13 @@ def check_foreign_keys(spark: SparkSession, snapshot_dir: str, root: str | None
     faulty prune shows: keys that prune keep no orphans, keys that fail a
     load keep theirs.  The counts run as concurrent jobs.
     """
-    ws = _typed_workspace(spark, snapshot_dir, root)
-    parents = {n: build(n, ws.snapshot) for n in ("title_basics", "name_basics")}
+    src = _typed(spark, snapshot_dir, root)
+    parents = {n: build(n, src) for n in ("title_basics", "name_basics")}
     frames = []
     for child in dict.fromkeys(fk.child_table for fk in FOREIGN_KEYS):
         fks = foreign_keys_of(child)
         rules = [KeyRule(fk.child_column, parents[fk.parent_table], fk.parent_column) for fk in fks]
-        rows = build(child, ws.snapshot)
+        rows = build(child, src)
         kept = prune_orphans(rows, prune_rules(child, parents))
         for stage, df in (("before", rows), ("after", kept)):
             stack = ", ".join(f"'{fk.child_column}', '{fk.parent_table}', '{fk.on_orphan}', orphans{i}"
@@ -141,8 +138,8 @@ def check_foreign_keys(spark: SparkSession, snapshot_dir: str, root: str | None
 
 def orphan_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Distinct present child key values without a parent row, per foreign key."""
-    ws = _typed_workspace(spark, snapshot_dir, root)
-    built = {t.name: build(t.name, ws.snapshot) for t in TABLES}
+    src = _typed(spark, snapshot_dir, root)
+    built = {t.name: build(t.name, src) for t in TABLES}
     frames = [
         missing_keys(built[fk.child_table], fk.child_column, built[fk.parent_table], fk.parent_column)
         .select(F.lit(fk.child_table).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
@@ -153,19 +150,14 @@ def orphan_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None)
 
 
 def check_columns(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
-    """Declared columns missing from each load's frame and undeclared extras.
-
-    The frames are the ones each load hands to its writer; only their
-    schemas are compared, so no data is read.
-    """
-    ws = Workspace.for_snapshot(spark, snapshot_dir, root)
+    """Declared columns missing from each load's rows and undeclared extras, on the frames each load hands to its writer."""
+    src = _typed(spark, snapshot_dir, root)
     rows = []
     for t in TABLES:
-        frame = conform(t.name, build(t.name, ws.snapshot))
+        frame = conform(t.name, build(t.name, src))
         if t.generated_id:
             frame = frame.select(F.lit(0).cast("bigint").alias("id"), *frame.columns)
-        missing, extra = columns_diff(frame, t)
-        rows.append((t.name, missing, extra))
+        rows.append((t.name, *columns_diff(frame, t)))
     return spark.createDataFrame(rows, "table_name string, missing array<string>, extra array<string>")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -19,41 +20,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.integrity import orphan_rows, prune_orphans
 from reelhouse.plans.build import build, conform, finish, prune_rules
-from reelhouse.plans.model import DATASETS, TABLE_BY_NAME, TABLES
-from reelhouse.plans.validation import LoadError, validate_all, validate_load
+from reelhouse.plans.model import DATASETS, TABLE_BY_NAME, TABLE_SOURCES, TABLES, parents_of
+from reelhouse.plans.validation import LoadError, load_scope, validate_all, validate_load
 from reelhouse.plans.warehouse import Entry, Warehouse
 from reelhouse.session import new_run_id, shared_dir
-from reelhouse.sources.snapshot import Snapshot, stage_snapshot
+from reelhouse.sources.snapshot import Snapshot, StagedSnapshot, stage_snapshot
 
 REPORT_SCHEMA = "table_name string, num_rows bigint, rows_pruned bigint, rows_written bigint"
 
 
 @dataclass
 class Workspace:
-    """A raw snapshot, the warehouse it feeds and a folder for intermediate data."""
+    """A raw snapshot, the warehouse it feeds and a folder for intermediate data.
+
+    Successive snapshots feed one warehouse when their workspaces share
+    ``root``.  ``version`` names the snapshot's content: jobs that name the
+    same one share its staged copy and its published tables.  Without a name
+    nothing is taken for unchanged, and every workspace starts anew.
+    """
 
     spark: SparkSession
     snapshot_path: str
     root: str
+    version: str | None = None
+    frames: dict[str, DataFrame] = field(default_factory=dict)
     snapshot: Snapshot = field(init=False)
     warehouse: Warehouse = field(init=False)
+    _staged: StagedSnapshot | None = field(init=False, default=None)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
-        self.snapshot = Snapshot(self.spark, self.snapshot_path, DATASETS)
+        self.version = self.version or new_run_id()
+        self.snapshot = Snapshot(self.spark, self.snapshot_path, DATASETS, self.frames)
         self.warehouse = Warehouse(self.spark, f"{self.root}/warehouse", TABLE_BY_NAME)
 
     def work_path(self, purpose: str) -> str:
         """A new folder for one run's intermediate data."""
         return f"{self.root}/work/{purpose}/{new_run_id()}"
 
+    def staged(self, dumps: Iterable[str] | None = None) -> StagedSnapshot:
+        """The staged copy of this version, holding at least ``dumps`` (by default all seven)."""
+        if self._staged is None:
+            self._staged = StagedSnapshot(self.spark, f"{self.root}/staged/{self.version}", DATASETS)
+        return stage_snapshot(self.snapshot, self._staged, dumps)
+
+    def source(self, *names: str) -> StagedSnapshot:
+        """The staged copy with all dumps that loads of the named tables read, their parents' included."""
+        return self.staged(sorted({raw for n in names for t in load_scope(n) for raw in TABLE_SOURCES[t]}))
+
     @classmethod
-    def for_snapshot(cls, spark: SparkSession, snapshot_path: str, root: str | None = None) -> Workspace:
-        """A workspace in the cluster's shared folder, one per snapshot folder."""
+    def for_snapshot(cls, spark: SparkSession, snapshot_path: str, root: str | None = None, version: str | None = None) -> Workspace:
+        """A workspace with a warehouse of its own in the cluster's shared folder, unless ``root`` names one."""
         if root is None:
             tag = hashlib.sha1(os.path.abspath(snapshot_path).encode()).hexdigest()[:12]
             root = f"{shared_dir(spark)}/reelhouse/{tag}"
-        return cls(spark, snapshot_path, root)
+        return cls(spark, snapshot_path, root, version)
 
 
 PARENTS = ("title_basics", "name_basics")
@@ -70,25 +91,24 @@ def require_parents(ws: Workspace, name: str, path: str, parents: dict[str, Data
                         + ", ".join(f"{r.column} {n}" for r, n in zip(rules, left) if n))
 
 
-def _write(ws: Workspace, name: str, built: DataFrame, parents: dict[str, DataFrame], num_rows: int,
-           fingerprint: str | None) -> Entry:
+def _write(ws: Workspace, name: str, built: DataFrame, parents: dict[str, DataFrame], num_rows: int) -> Entry:
     pruned = prune_orphans(built, prune_rules(name, parents))
     final = finish(name, pruned, ws.work_path(f"ids/{name}"))
     path, written = ws.warehouse.write_table(name, final)
     require_parents(ws, name, path, parents)
-    return Entry(name, path, None, fingerprint, num_rows, num_rows - written, written)
+    return Entry(name, path, None, ws.version, num_rows, num_rows - written, written)
 
 
-def load_table(ws: Workspace, name: str, src=None, fingerprint: str | None = None) -> Entry:
+def load_table(ws: Workspace, name: str) -> Entry:
     """Load one table from the workspace's snapshot and publish it alone.
 
-    Other tables of the current version stay as they are.
+    Only the dumps it needs are read; other tables of the current version
+    stay as they are.
     """
-    src = src or ws.snapshot
-    ws.snapshot.require_complete()
+    src = ws.source(name)
     found = validate_load(src, name)
-    parents = {p: build(p, src) for p in PARENTS}
-    entry = _write(ws, name, build(name, src), parents, found[(name, "rows", "")], fingerprint)
+    parents = {p: build(p, src) for p in parents_of(name)}
+    entry = _write(ws, name, build(name, src), parents, found[(name, "rows", "")])
     ws.warehouse.commit([entry])
     return entry
 
@@ -112,13 +132,12 @@ def refresh(ws: Workspace, parallelism: int = 8) -> list[Entry]:
     are never named by a commit, so they are never read.
     """
     ws.snapshot.require_complete()
-    fingerprint = ws.snapshot.fingerprint()
-    staged, _ = stage_snapshot(ws.snapshot, ws.work_path("staged"))
+    staged = ws.staged()
     found = validate_all(staged)
     parents: dict[str, DataFrame] = {}
 
     def write(name: str) -> Entry:
-        return _write(ws, name, build(name, staged), parents, found[(name, "rows", "")], fingerprint)
+        return _write(ws, name, build(name, staged), parents, found[(name, "rows", "")])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         entries = list(pool.map(write, PARENTS))
@@ -129,33 +148,25 @@ def refresh(ws: Workspace, parallelism: int = 8) -> list[Entry]:
 
 
 def is_current(ws: Workspace) -> bool:
-    """Whether the published version holds all eleven tables of this exact snapshot."""
+    """Whether the published version holds all eleven tables of the workspace's named version."""
     _, entries = ws.warehouse.current()
-    if set(entries) != {t.name for t in TABLES}:
-        return False
-    fp = ws.snapshot.fingerprint()
-    return all(e.snapshot == fp for e in entries.values())
+    return set(entries) == {t.name for t in TABLES} and all(e.snapshot == ws.version for e in entries.values())
 
 
 def ensure_published(ws: Workspace) -> None:
-    """Refresh unless the current version already is this snapshot's refresh.
-
-    A refresh is deterministic, ids included, so reusing an identical one
-    is indistinguishable from running it again.
-    """
-    ws.snapshot.require_complete()
+    """Refresh, unless the caller's named version is what is published."""
     if not is_current(ws):
         refresh(ws)
 
 
-def loaded_rows(ws: Workspace, name: str, src=None, validate: bool = True) -> DataFrame:
+def loaded_rows(ws: Workspace, name: str, validate: bool = True) -> DataFrame:
     """The rows a load of ``name`` would write, without writing them or their ids.
 
     The load's checks run first (unless ``validate`` is off), so a snapshot
     whose load would fail gives no rows but an error.
     """
-    src = src or ws.snapshot
+    src = ws.source(name)
     if validate:
         validate_load(src, name)
-    parents = {p: build(p, src) for p in PARENTS}
+    parents = {p: build(p, src) for p in parents_of(name)}
     return conform(name, prune_orphans(build(name, src), prune_rules(name, parents)))

@@ -25,6 +25,8 @@ CATEGORIES = (
 )
 
 KEY_LENGTH = 11
+# Columns that hold a title key; a key longer than KEY_LENGTH only through trailing spaces is stored cut.
+TITLE_KEYS = ("tconst", "parent_tconst")
 
 
 def _int(name: str, sql_type: str, lo: int, hi: int) -> RawField:
@@ -204,5 +206,10 @@ def foreign_keys_of(table: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.child_table == table]
 
 
+def parents_of(table: str) -> list[str]:
+    """The tables that ``table`` references, titles first."""
+    return sorted({fk.parent_table for fk in foreign_keys_of(table)}, reverse=True)
+
+
 def referencing(parent: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.parent_table == parent]

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.normalize import filter_not_null
 from reelhouse.operators.profile import (
     global_max_per_row,
     key_coverage as coverage,
@@ -21,9 +22,7 @@ from reelhouse.sources.tsv import scan_tsv_inferred as scan_inferred
 
 
 def _ws(spark: SparkSession, snapshot_dir: str, root: str | None) -> Workspace:
-    ws = Workspace.for_snapshot(spark, snapshot_dir, root)
-    ws.snapshot.require_complete()
-    return ws
+    return Workspace.for_snapshot(spark, snapshot_dir, root)
 
 
 def titles_principals_keys_equal(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
@@ -41,8 +40,8 @@ def key_coverage(spark: SparkSession, snapshot_dir: str, root: str | None = None
     crew = ws.snapshot.text("raw_crew")
     return coverage(ws.snapshot.text("raw_titles"), "tconst", {
         "principals": (ws.snapshot.text("raw_principals"), "tconst"),
-        "directors": (crew.where(F.col("directors").isNotNull()), "tconst"),
-        "writers": (crew.where(F.col("writers").isNotNull()), "tconst"),
+        "directors": (filter_not_null(crew, "directors"), "tconst"),
+        "writers": (filter_not_null(crew, "writers"), "tconst"),
     })
 
 
@@ -56,7 +55,8 @@ def max_runtime_per_title(spark: SparkSession, snapshot_dir: str, root: str | No
 def title_relationship_cardinality(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Ratings (0..1) and principal credits (0..n) per title, checked against expectations."""
     ws = _ws(spark, snapshot_dir, root)
-    validate_loads(ws.snapshot, ["title_basics", "title_ratings", "title_principals"])
+    tables = ["title_basics", "title_ratings", "title_principals"]
+    validate_loads(ws.source(*tables), tables)
     titles = loaded_rows(ws, "title_basics", validate=False)
     ratings = loaded_rows(ws, "title_ratings", validate=False)
     principals = loaded_rows(ws, "title_principals", validate=False)
@@ -141,14 +141,15 @@ def scan_tsv_inferred(spark: SparkSession, snapshot_dir: str, root: str | None =
 def crew_union_dedup(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Directors and writers from the crew lists and from principals, each pair once."""
     ws = _ws(spark, snapshot_dir, root)
-    validate_loads(ws.snapshot, ["title_principals", "title_directors", "title_writers"])
+    tables = ["title_principals", "title_directors", "title_writers"]
+    validate_loads(ws.source(*tables), tables)
     credits = loaded_rows(ws, "title_principals", validate=False)
     parts = [credits.where(F.col("category").isin("director", "writer"))
              .select(F.col("category").alias("role"), "tconst", "nconst")]
     for role, table in (("director", "title_directors"), ("writer", "title_writers")):
         parts.append(loaded_rows(ws, table, validate=False).select(F.lit(role).alias("role"), "tconst", "nconst"))
     pairs = reduce(DataFrame.unionByName, parts)
-    return pairs.where(F.col("tconst").isNotNull() & F.col("nconst").isNotNull()).distinct()
+    return filter_not_null(pairs, "tconst", "nconst").distinct()
 
 
 def episode_hierarchy(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:

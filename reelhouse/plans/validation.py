@@ -17,24 +17,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.integrity import KeyRule, orphan_rows, table_metrics
 from reelhouse.plans.build import build, fail_keys
-from reelhouse.plans.model import TABLE_BY_NAME, TABLE_SOURCES, TABLES
+from reelhouse.plans.model import TABLE_BY_NAME, TABLE_SOURCES, TABLES, parents_of
 from reelhouse.sources.snapshot import Snapshot, cast_violation_counts
 
-# Tables whose load also fails when one of these would fail.
-LOAD_REQUIRES: dict[str, tuple[str, ...]] = {
-    "title_basics": (),
-    "name_basics": (),
-    "title_genres": ("title_basics",),
-    "name_primary_profession": ("name_basics",),
-    "name_known_for_titles": ("title_basics", "name_basics"),
-    "title_directors": ("title_basics", "name_basics"),
-    "title_writers": ("title_basics", "name_basics"),
-    "title_akas": (),
-    "title_episode": ("title_basics",),
-    "title_principals": (),
-    "title_ratings": ("title_basics",),
-}
-
 # Metrics whose non-zero value fails a load.
 FAILING_METRICS = ("cast", "nulls", "pk_violation", "unique_duplicate", "enum", "too_long", "orphans")
 
@@ -67,7 +52,9 @@ def metric_frames(src, tables: list[str], include_casts: bool = True, only: set[
     with_orphans = tables if only is None or "orphans" in only else []
     for t in with_orphans:
         needed.update(fk.parent_table for fk in fail_keys(t))
-    built = {n: build(n, src) for n in needed}
+    # cutting keys to their stored length would leave nothing to count as cut
+    as_given = only is not None and "cut" in only
+    built = {n: build(n, src, cut_keys=not as_given) for n in needed}
     frames = [table_metrics(built[n], TABLE_BY_NAME[n], only) for n in tables]
     for n in with_orphans:
         f = fail_key_metrics(src, n, built)
@@ -103,7 +90,8 @@ def metrics_frame(spark, src, tables: list[str], include_casts: bool = True,
 
 
 def load_scope(name: str) -> list[str]:
-    return [name, *LOAD_REQUIRES[name]]
+    """The table and its parents: a load also fails when a parent's load would."""
+    return [name, *parents_of(name)]
 
 
 def violations_of(found: dict[tuple[str, str, str], int], tables: list[str]) -> list[str]:

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelhouse.operators.integrity import require_columns
 from reelhouse.operators.sinks import read_partitioned, write_partitioned
 from reelhouse.session import new_run_id
+from reelhouse.sources.records import read_records, write_record
 from reelhouse.specs import TableSpec
 
 COMMIT_SCHEMA = (
@@ -53,11 +53,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ reading
     def commits(self) -> DataFrame:
-        try:
-            return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/_versions"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return read_records(self.spark, f"{self.root}/_versions", COMMIT_SCHEMA)
 
     def current(self) -> tuple[int, dict[str, Entry]]:
         """The newest committed version and its tables (version 0 when empty).
@@ -131,8 +127,7 @@ class Warehouse:
         new = version + 1
         rows = [(new, e.table_name, e.path, e.partition_column, e.snapshot,
                  e.num_rows, e.rows_pruned, e.rows_written) for e in mapping.values()]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-            .write.mode("errorifexists").json(f"{self.root}/_versions/v{new:012d}"))
+        write_record(self.spark, f"{self.root}/_versions/v{new:012d}", rows, COMMIT_SCHEMA)
         return new
 
     def columns(self, name: str) -> list[str]:

@@ -9,9 +9,10 @@ give identical warehouse tables.
 
 from __future__ import annotations
 
-import hashlib
+import logging
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,10 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelhouse.functions.casts import missing_to_null, parse_field
+from reelhouse.session import new_run_id
+from reelhouse.sources.records import read_records, write_record
 from reelhouse.sources.tsv import scan_tsv_strings, string_schema
 from reelhouse.specs import RawDataset
 
 
+CATALOGUE_SCHEMA = "table_name string, path string, rows_staged bigint"
+log = logging.getLogger(__name__)
+
+
 class SnapshotError(RuntimeError):
     """A snapshot is incomplete or one of its fields fails its typed read."""
 
@@ -39,11 +46,16 @@ def _exists(spark: SparkSession, reader) -> bool:
 
 @dataclass
 class Snapshot:
-    """The raw dumps in one folder, given as ``RawDataset`` specs."""
+    """The raw dumps in one folder, given as ``RawDataset`` specs.
+
+    ``frames`` may hold dumps as DataFrames of text columns, by raw table
+    name; those are not looked for in the folder.
+    """
 
     spark: SparkSession
     path: str
     datasets: tuple[RawDataset, ...]
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.path = self.path.rstrip("/")
@@ -66,6 +78,8 @@ class Snapshot:
 
     def location(self, table: str) -> tuple[str, str] | None:
         """(format, path) of a dump, or None when the snapshot lacks it."""
+        if table in self.frames:
+            return "frame", ""
         if table not in self._locations:
             d = self._by_table[table]
             schema = string_schema(d.columns)
@@ -82,15 +96,15 @@ class Snapshot:
             self._locations[table] = found
         return self._locations[table]
 
-    def missing(self) -> list[str]:
-        """Names of the dumps the snapshot does not hold."""
-        return [d.name for d in self.datasets if self.location(d.table) is None]
-
-    def require_complete(self) -> None:
-        gone = self.missing()
+    def require(self, tables: Iterable[str]) -> None:
+        """Fail naming every dump among ``tables`` that the snapshot does not hold."""
+        gone = [self._by_table[t].name for t in tables if self.location(t) is None]
         if gone:
             raise SnapshotError(f"snapshot {self.path} lacks {len(gone)} dump(s): {', '.join(gone)}")
 
+    def require_complete(self) -> None:
+        self.require(self._by_table)
+
     def text(self, table: str) -> DataFrame:
         """A dump as text columns in file order; missing fields are NULL."""
         d = self._by_table[table]
@@ -98,7 +112,9 @@ class Snapshot:
         if loc is None:
             raise SnapshotError(f"snapshot {self.path} lacks dump {d.name}")
         fmt, path = loc
-        if fmt == "parquet":
+        if fmt == "frame":
+            df = self.frames[table]
+        elif fmt == "parquet":
             df = self.spark.read.schema(string_schema(d.columns)).parquet(path)
         else:
             df = scan_tsv_strings(self.spark, path, d.columns)
@@ -114,32 +130,34 @@ class Snapshot:
         df = self.text(table)
         return df.select([parse_field(F.col(f.name), f)[0].alias(f.name) for f in d.fields])
 
-    def fingerprint(self) -> str:
-        """Identifies the snapshot's content by its files' paths, sizes and times."""
-        listing = file_listing(self.spark, [loc[1] for d in self.datasets
-                                            if (loc := self.location(d.table)) is not None])
-        rows = listing.orderBy("path").collect()
-        h = hashlib.sha1()
-        for r in rows:
-            h.update(f"{r.path}|{r.length}|{r.modificationTime}\n".encode())
-        return h.hexdigest()[:16]
-
 
-@dataclass
 class StagedSnapshot:
-    """Dumps landed once as typed Parquet by :func:`stage_snapshot`."""
+    """Typed Parquet copies of a snapshot's dumps under ``path``.
 
-    spark: SparkSession
-    path: str
-    datasets: tuple[RawDataset, ...]
+    A catalogue names the folder of each copy once it is complete, so a copy
+    that failed or was stopped is never read.  Whoever stages the same
+    ``path`` again finds the copies there and adds only those it lacks.
+    """
 
-    def dataset(self, table: str) -> RawDataset:
-        return {d.table: d for d in self.datasets}[table]
+    def __init__(self, spark: SparkSession, path: str, datasets: tuple[RawDataset, ...]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.datasets = {d.table: d for d in datasets}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Read the catalogue again: one small row for each dump."""
+        rows = read_records(self.spark, f"{self.path}/_catalogue", CATALOGUE_SCHEMA).collect()
+        self.copies = {r.table_name: (r.path, r.rows_staged) for r in rows}
 
     def typed(self, table: str) -> DataFrame:
-        d = self.dataset(table)
-        schema = ", ".join(f"`{f.name}` {f.sql_type}" for f in d.fields)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
+        schema = ", ".join(f"`{f.name}` {f.sql_type}" for f in self.datasets[table].fields)
+        return self.spark.read.schema(schema).parquet(self.copies[table][0])
+
+    def report(self) -> DataFrame:
+        """table_name and rows_staged of every copy, in the order of the dumps."""
+        rows = [(t, self.copies[t][1]) for t in self.datasets if t in self.copies]
+        return self.spark.createDataFrame(rows, "table_name string, rows_staged bigint")
 
 
 def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -210,19 +228,12 @@ def raw_cast_violations(snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def require_castable(snapshot: Snapshot, tables: list[str] | None = None) -> None:
-    """Fail when any typed raw field of the given dumps fails its read."""
-    bad = [r for r in cast_violation_counts(snapshot, tables).where("violations > 0").collect()]
-    if bad:
-        detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.violations}" for r in bad)
-        raise SnapshotError(f"fields fail their typed read: {detail}")
-
-
 def snapshot_manifest(snapshot: Snapshot) -> DataFrame:
     """One row per expected dump: dataset, table_name, num_rows, bytes.
 
     Fails naming every missing dump.  Row counts run as one job; sizes
-    come from file metadata only.
+    come from file metadata only.  The number of dumps and their total rows
+    are logged.
     """
     snapshot.require_complete()
     spark = snapshot.spark
@@ -238,53 +249,49 @@ def snapshot_manifest(snapshot: Snapshot) -> DataFrame:
         [(i, d.name, d.table, snapshot.location(d.table)[1]) for i, d in enumerate(snapshot.datasets)],
         "pos int, dataset string, table_name string, root string",
     )
-    return (names.join(counts, "table_name", "left").join(sizes, "root", "left")
-            .orderBy("pos").select("dataset", "table_name", "num_rows", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes")))
+    result = (names.join(counts, "table_name", "left").join(sizes, "root", "left")
+              .orderBy("pos").select("dataset", "table_name", "num_rows", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes")))
+    rows = result.collect()
+    log.info("snapshot %s holds %d dumps with %d rows", snapshot.path, len(rows), sum(r.num_rows for r in rows))
+    return spark.createDataFrame(rows, result.schema)
 
 
-def stage_snapshot(snapshot: Snapshot, stage_path: str, parallelism: int = 8) -> tuple[StagedSnapshot, DataFrame]:
-    """Land every dump once as typed Parquet under ``stage_path``.
+def stage_snapshot(snapshot: Snapshot, staged: StagedSnapshot, tables: Iterable[str] | None = None, parallelism: int = 8) -> StagedSnapshot:
+    """Land each dump among ``tables`` (by default all) once as typed Parquet, unless ``staged`` has it.
 
     Each dump is read and written in a single pass; the violation counts
     of its typed fields are observed on the same pass.  The dumps are
     independent, so several are staged at once.  A TSV dump is one task
     per gzip file, so its rows are spread over the cluster before they are
-    parsed.  If any field fails its read the stage fails and the staged
-    copy is never marked complete, so no reader takes it.  Returns the
-    staged snapshot and a report of (table_name, rows_staged).
+    parsed.  If any field fails its read the stage fails and the catalogue
+    names none of the new copies.
     """
-    snapshot.require_complete()
     spark = snapshot.spark
-    stage_path = stage_path.rstrip("/")
-
-    def stage_one(d: RawDataset) -> tuple[str, int, dict]:
-        text = snapshot.text(d.table)
-        if snapshot.location(d.table)[0] == "tsv":
+    wanted = [t for t in (tables or staged.datasets) if t not in staged.copies]
+    if not wanted:
+        return staged
+    snapshot.require(wanted)
+
+    def stage_one(table: str) -> tuple[str, str, int, dict]:
+        d = snapshot.dataset(table)
+        text = snapshot.text(table)
+        if snapshot.location(table)[0] == "tsv":
             text = text.repartition(spark.sparkContext.defaultParallelism)
         flags = cast_flags(d, text)
-        obs = Observation(f"stage_{d.table}")
+        obs = Observation(f"stage_{table}")
         metrics = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(flag).alias(f.name) for f, flag in flags]
         typed = text.observe(obs, *metrics).select(
             [parse_field(F.col(f.name), f)[0].alias(f.name) for f in d.fields])
-        typed.write.mode("errorifexists").parquet(f"{stage_path}/{d.table}")
+        path = f"{staged.path}/{table}-{new_run_id()}"
+        typed.write.mode("errorifexists").parquet(path)
         got = obs.get
-        return d.table, int(got["_rows"]), {f.name: got[f.name] for f, _ in flags if got[f.name]}
+        return table, path, int(got["_rows"]), {f.name: got[f.name] for f, _ in flags if got[f.name]}
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(stage_one, snapshot.datasets))
-    bad = {table: errs for table, _, errs in results if errs}
+        results = list(pool.map(stage_one, wanted))
+    bad = {table: errs for table, _, _, errs in results if errs}
     if bad:
         raise SnapshotError(f"fields fail their typed read: {bad}; nothing staged")
-    report = [(table, rows) for table, rows, _ in results]
-    result = spark.createDataFrame(report, "table_name string, rows_staged bigint")
-    result.coalesce(1).write.mode("errorifexists").json(f"{stage_path}/_complete")
-    return StagedSnapshot(spark, stage_path, snapshot.datasets), result
-
-
-def staged_report(spark: SparkSession, stage_path: str) -> DataFrame | None:
-    """The completion report of a staged snapshot, or None if it never finished."""
-    try:
-        return (spark.read.schema("table_name string, rows_staged bigint")
-                .json(f"{stage_path.rstrip('/')}/_complete"))
-    except AnalysisException:
-        return None
+    write_record(spark, f"{staged.path}/_catalogue/{new_run_id()}", [r[:3] for r in results], CATALOGUE_SCHEMA)
+    staged.refresh()
+    return staged

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from reelhouse.plans.build import build, finish
 from reelhouse.plans.loads import Workspace, refresh
 from reelhouse.plans.validation import LoadError
 from reelhouse.sources.snapshot import SnapshotError
@@ -66,6 +67,22 @@ def test_bad_snapshot_publishes_nothing(spark, published_once, case):
     assert ws.warehouse.current() == (version, entries)
 
 
+def test_refresh_after_a_stopped_one_equals_an_uninterrupted_one(spark, published_once):
+    """The stopped run has staged its dumps and written two tables that no commit names."""
+    snapshot = write_snapshot(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stopped = Workspace(spark, snapshot, root, "v1")
+    for name in ("title_basics", "title_genres"):
+        stopped.warehouse.write_table(name, finish(name, build(name, stopped.staged()), stopped.work_path("ids")))
+    again = Workspace(spark, snapshot, root, "v1")
+    assert again.warehouse.current() == (0, {})
+    refresh(again)
+    clean = Workspace(spark, snapshot, published_once[0]).warehouse
+    for name in again.warehouse.specs:
+        rows = [sorted(map(tuple, w.table(name).collect()), key=repr) for w in (again.warehouse, clean)]
+        assert rows[0] == rows[1]
+
+
 def test_missing_dump_is_named(spark, root):
     bad = write_snapshot(tempfile.mkdtemp(prefix="run-", dir="/tmp"), drop=("title.crew",))
     ws = Workspace(spark, bad, root)
