@@ -58,48 +58,79 @@ def select_partition(df: DataFrame, spec: TableSpec, col: str, value) -> DataFra
     return df.where(cond).select(*spec.column_names)
 
 
-def jdbc_column_types(spec: TableSpec, text_type: str = "VARCHAR(4000)") -> str:
-    """Column types for creating the target table from a spec."""
-    types = []
+def jdbc_column_types(spec: TableSpec, text_type: str = "TEXT") -> dict[str, str]:
+    """Each column's type in a database.  Unlimited text is ``text_type``; a closed value list needs only its longest value."""
+    types = {}
     for c in spec.columns:
+        limit = max(map(len, c.domain)) if c.domain else c.max_length
         if c.sql_type == "string":
-            t = f"VARCHAR({c.max_length})" if c.max_length else text_type
+            types[c.name] = f"VARCHAR({limit})" if limit else text_type
         else:
-            t = {"smallint": "SMALLINT", "int": "INTEGER", "bigint": "BIGINT",
-                 "boolean": "BOOLEAN"}.get(c.sql_type, c.sql_type.upper())
-        types.append(f"{c.name} {t}")
-    return ", ".join(types)
-
-
-def sink_jdbc_chunked(df: DataFrame, url: str, table: str, spec: TableSpec,
-                      batch_rows: int = 500_000, properties: dict | None = None,
-                      declare_types: bool = True) -> None:
-    """Empty a database table, keeping its definition, and append ``df`` in bounded batches.
-
-    The table is created from the spec if it does not exist (with the
-    dialect's own types when ``declare_types`` is off: Derby binds NULL text
-    as CLOB, so its text columns must be CLOB).  Spark's JDBC
-    writer truncates the existing table (``truncate``), then every task
-    inserts its rows in batches of at most ``batch_rows`` statements.  A
-    failing batch fails the write.
-    """
-    props = dict(properties or {})
-    if declare_types:
-        props["createTableColumnTypes"] = jdbc_column_types(spec)
-    empty = df.sparkSession.createDataFrame([], spec.ddl)
-    empty.write.format("jdbc").options(url=url, dbtable=table, **props).mode("ignore").save()
-    (df.select(*spec.column_names).write.format("jdbc").options(url=url, dbtable=table, **props)
-        .option("truncate", "true").option("batchsize", str(batch_rows))
-        .option("isolationLevel", "READ_COMMITTED")
-        .mode("overwrite").save())
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec, properties: dict | None = None) -> DataFrame:
-    df = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {})).load()
+            types[c.name] = {"int": "INTEGER"}.get(c.sql_type, c.sql_type.upper())
+    return types
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_rows: int, properties: dict | None = None) -> None:
+    """Create a database table from ``df``: every task inserts its rows in batches of at most ``batch_rows``."""
+    (df.write.format("jdbc").options(url=url, dbtable=table, batchsize=batch_rows, isolationLevel="READ_COMMITTED", **(properties or {}))
+     .mode("errorifexists").save())
+
+
+def key_ranges(key: str, bounds: list[str]) -> list[str]:
+    """Conditions that cut a table at the ascending ``bounds`` of a text column; every row meets exactly one."""
+    quoted = ["'" + b.replace("'", "''") + "'" for b in dict.fromkeys(bounds)]
+    if not quoted:
+        return ["1 = 1"]
+    between = [f"{key} >= {a} AND {key} < {b}" for a, b in zip(quoted, quoted[1:])]
+    return [f"{key} < {quoted[0]} OR {key} IS NULL", *between, f"{key} >= {quoted[-1]}"]
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec, properties: dict | None = None,
+              ranges: list[str] | None = None) -> DataFrame:
+    """A database table with its declared types, one task and connection for each of ``ranges`` (see :func:`key_ranges`)."""
+    df = spark.read.jdbc(url, table, predicates=ranges or ["1 = 1"], properties=properties or {})
     lower = {c.lower(): c for c in df.columns}
     return df.select(*[F.col(lower[c.name.lower()]).cast(c.sql_type).alias(c.name) for c in spec.columns])
 
 
-def query_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
-    """Run a query on an external database and return its rows as a DataFrame."""
-    return spark.read.format("jdbc").options(url=url, query=query, **(properties or {})).load()
+def query_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None, schema: str | None = None) -> DataFrame:
+    """Let an external database run ``query`` and fetch only its result, typed by ``schema`` where given."""
+    typed = {"customSchema": schema} if schema else {}
+    return spark.read.format("jdbc").options(url=url, query=query, **typed, **(properties or {})).load()
+
+
+def execute_jdbc(spark: SparkSession, url: str, statements: list[str], properties: dict | None = None) -> None:
+    """Run statements on a database in one transaction: all take effect, or none and the error is raised."""
+    connection = _connect(spark, url, properties)
+    try:
+        connection.setAutoCommit(False)
+        try:
+            statement = connection.createStatement()
+            for sql in statements:
+                statement.execute(sql)
+        except Exception:
+            connection.rollback()
+            raise
+        connection.commit()
+    finally:
+        connection.close()
+
+
+def jdbc_tables(spark: SparkSession, url: str, properties: dict | None = None) -> set[str]:
+    """Lower-case names of the tables a database holds."""
+    connection = _connect(spark, url, properties)
+    try:
+        found, names = connection.getMetaData().getTables(None, None, None, None), set()
+        while found.next():
+            names.add(found.getString("TABLE_NAME").lower())
+        return names
+    finally:
+        connection.close()
+
+
+def _connect(spark: SparkSession, url: str, properties: dict | None):
+    jvm = spark.sparkContext._jvm
+    given = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        given.setProperty(k, str(v))
+    return jvm.java.sql.DriverManager.getConnection(url, given)

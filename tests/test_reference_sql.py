@@ -26,7 +26,7 @@ PAIRS = {
     "load_title_principals": (jobs.load_title_principals, sql.LOADED_ROWS["title_principals"]),
     "load_title_ratings": (jobs.load_title_ratings, sql.LOADED_ROWS["title_ratings"]),
     "reload_principals_with_integrity": (publishing.reload_principals_with_integrity, sql.LOADED_ROWS["title_principals"]),
-    "sink_jdbc_chunked": (publishing.sink_jdbc_chunked, sql.LOADED_ROWS["title_principals"]),
+    "sink_jdbc_chunked": (database.sink_jdbc_chunked, sql.LOADED_ROWS["title_principals"]),
     "sink_partition_by": (publishing.sink_partition_by, sql.LOADED_ROWS["title_principals"]),
     "principals_stream_load": (principals_stream_load, sql.LOADED_ROWS["title_principals"]),
     "partitioned_titles_by_type": (publishing.partitioned_titles_by_type, sql.TV_SERIES_TITLES),
