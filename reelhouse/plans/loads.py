@@ -96,7 +96,7 @@ def _write(ws: Workspace, name: str, built: DataFrame, parents: dict[str, DataFr
     final = finish(name, pruned, ws.work_path(f"ids/{name}"))
     path, written = ws.warehouse.write_table(name, final)
     require_parents(ws, name, path, parents)
-    return Entry(name, path, None, ws.version, num_rows, num_rows - written, written)
+    return Entry(name, [path], None, ws.version, num_rows, num_rows - written, written)
 
 
 def load_table(ws: Workspace, name: str) -> Entry:
@@ -141,7 +141,7 @@ def refresh(ws: Workspace, parallelism: int = 8) -> list[Entry]:
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         entries = list(pool.map(write, PARENTS))
-        parents |= {e.table_name: ws.spark.read.parquet(e.path) for e in entries}
+        parents |= {e.table_name: ws.spark.read.parquet(*e.paths) for e in entries}
         entries += pool.map(write, [t.name for t in TABLES if t.name not in PARENTS])
     ws.warehouse.commit(entries, replace_all=True)
     return entries

@@ -25,17 +25,17 @@ from reelhouse.sources.records import read_records, write_record
 from reelhouse.specs import TableSpec
 
 COMMIT_SCHEMA = (
-    "version bigint, table_name string, path string, partition_column string, "
+    "version bigint, table_name string, paths array<string>, partition_column string, "
     "snapshot string, num_rows bigint, rows_pruned bigint, rows_written bigint"
 )
 
 
 @dataclass(frozen=True)
 class Entry:
-    """One table of a version: where its files are and how it was loaded."""
+    """One table of a version: the folders that together hold its rows, and how it was loaded."""
 
     table_name: str
-    path: str
+    paths: list[str]
     partition_column: str | None = None
     snapshot: str | None = None
     num_rows: int | None = None
@@ -67,7 +67,7 @@ class Warehouse:
         version = max(r.version for r in every)
         rows = [r for r in every if r.version == version]
         return version, {
-            r.table_name: Entry(r.table_name, r.path, r.partition_column, r.snapshot,
+            r.table_name: Entry(r.table_name, r.paths, r.partition_column, r.snapshot,
                                 r.num_rows, r.rows_pruned, r.rows_written)
             for r in rows
         }
@@ -75,8 +75,8 @@ class Warehouse:
     def read_entry(self, entry: Entry) -> DataFrame:
         spec = self.specs[entry.table_name]
         if entry.partition_column:
-            return read_partitioned(self.spark, spec, entry.partition_column, entry.path).select(*spec.column_names)
-        return self.spark.read.schema(spec.ddl).parquet(entry.path).select(*spec.column_names)
+            return read_partitioned(self.spark, spec, entry.partition_column, entry.paths[0]).select(*spec.column_names)
+        return self.spark.read.schema(spec.ddl).parquet(*entry.paths).select(*spec.column_names)
 
     def table(self, name: str) -> DataFrame:
         """The published rows of one table."""
@@ -125,7 +125,7 @@ class Warehouse:
         for e in entries:
             mapping[e.table_name] = e
         new = version + 1
-        rows = [(new, e.table_name, e.path, e.partition_column, e.snapshot,
+        rows = [(new, e.table_name, e.paths, e.partition_column, e.snapshot,
                  e.num_rows, e.rows_pruned, e.rows_written) for e in mapping.values()]
         write_record(self.spark, f"{self.root}/_versions/v{new:012d}", rows, COMMIT_SCHEMA)
         return new
@@ -140,7 +140,7 @@ class Warehouse:
         _, entries = self.current()
         absent = [n for n in self.specs if n not in entries]
         if absent:
-            self.commit([Entry(n, self.write_empty(n), rows_written=0) for n in absent])
+            self.commit([Entry(n, [self.write_empty(n)], rows_written=0) for n in absent])
         return absent
 
     def write_empty(self, name: str) -> str:

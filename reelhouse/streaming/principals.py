@@ -1,111 +1,112 @@
 """Loading principal credits that arrive as a stream of files.
 
-Each micro-batch is typed, cleaned and pruned against static title and
-person keys exactly as the batch load does, and checked by the same
-rules.  A (tconst, ordering) may arrive only once in the whole stream, so
-every batch is also checked against the keys of all batches committed
-before it.
-
-Progress is exactly-once without deleting anything: a batch writes all
-its typed rows (kept and pruned, with a ``kept`` flag) to a fresh folder,
-then publishes a one-file commit record naming that folder under its batch
-id.  A batch whose commit record exists is skipped when the stream
-restarts, and folders without a commit record are never read, so a stop
-at any point neither loses nor repeats rows.
+Credits are typed and cleaned exactly as the batch load does, checked by the
+same rules and pruned against static title and person keys.  A
+(tconst, ordering) may arrive only once in the whole stream: Spark keeps a
+running count per key as streaming state, so a batch costs in proportion to
+its own rows, however many came before.  The state also holds each credit
+until its key's count is known; on a large stream, use the RocksDB state store.
+
+Progress is exactly-once without deleting anything: a batch writes its kept
+rows to a fresh folder, then a record naming that folder under its batch id.
+A batch whose record exists is skipped when the stream restarts, and folders
+without a record are never read, so a stop at any point neither loses nor
+repeats rows.  What has been consumed is published as title_principals.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import StreamingQueryException
-from pyspark.sql.utils import AnalysisException
 
 from reelhouse.functions.casts import missing_to_null, parse_field
-from reelhouse.operators.integrity import KeyRule, mark_orphans, table_metrics
-from reelhouse.plans.build import build, conform
+from reelhouse.operators.integrity import prune_orphans, table_metrics
+from reelhouse.plans.build import build, conform, prune_rules
+from reelhouse.plans.loads import PARENTS, Workspace
 from reelhouse.plans.model import PRINCIPALS, TABLE_BY_NAME
-from reelhouse.plans.loads import Workspace
-from reelhouse.plans.validation import LoadError, validate_load
+from reelhouse.plans.validation import FAILING_METRICS, LoadError, validate_loads
+from reelhouse.plans.warehouse import Entry, Warehouse
 from reelhouse.session import new_run_id
+from reelhouse.sources.records import read_records, write_record
 from reelhouse.sources.snapshot import file_listing
 from reelhouse.sources.tsv import TSV_OPTIONS, string_schema
 
-COMMIT_SCHEMA = "batch_id bigint, path string, rows bigint"
+PROGRESS_SCHEMA = "batch_id bigint, path string, num_rows bigint, rows_written bigint"
+SPEC = TABLE_BY_NAME["title_principals"]
+KEY = list(SPEC.primary_key)
 
 
 class _Typed:
-    """Presents a micro-batch's text rows as the typed principals dump."""
+    """Presents credits that are typed already as the typed principals dump."""
 
-    def __init__(self, text: DataFrame):
-        self._text = text
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
 
     def typed(self, table: str) -> DataFrame:
-        return self._text.select([parse_field(F.col(f.name), f)[0].alias(f.name) for f in PRINCIPALS.fields])
+        return self._rows
+
+
+def credits_of(source: DataFrame) -> DataFrame:
+    """The source's text rows as title_principals stores them; a field that fails its typed read stops the stream."""
+    text = source.select([missing_to_null(F.col(c)).alias(c) for c in PRINCIPALS.columns])
+    typed = []
+    for f in PRINCIPALS.fields:
+        value, failed = parse_field(F.col(f.name), f)
+        error = F.raise_error(F.concat(F.lit(f"{f.name} fails its typed read: "), f.name))
+        typed.append((F.when(failed, error).otherwise(value) if f.typed else value).alias(f.name))
+    return build("title_principals", _Typed(text.select(typed)))
 
 
 class PrincipalsStreamLoad:
-    """Appends accepted principal credits to ``out_path`` from a stream of dump files."""
+    """Takes batches of credits into ``folder`` and publishes them as the warehouse's title_principals."""
+
+    def __init__(self, warehouse: Warehouse, parents: dict[str, DataFrame], folder: str):
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
+        self.parents = parents
+        self.folder = folder.rstrip("/")
+        self.failure: Exception | None = None
 
-    def __init__(self, spark: SparkSession, titles: DataFrame, names: DataFrame, out_path: str):
-        self.spark = spark
-        self.titles = titles.select("tconst")
-        self.names = names.select("nconst")
-        self.out = out_path.rstrip("/")
+    def progress(self) -> DataFrame:
+        """One row for each batch taken in."""
+        return read_records(self.spark, f"{self.folder}/batches", PROGRESS_SCHEMA)
 
-    # -------------------------------------------------------------- state
-    def commits(self) -> DataFrame:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Process a batch, keeping the reason if it fails: Spark's own error does not name it."""
         try:
-            return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.out}/_commits"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def _committed(self, before: int | None = None) -> list[str]:
-        c = self.commits()
-        if before is not None:
-            c = c.where(F.col("batch_id") < before)
-        return [r.path for r in c.select("path").collect()]
-
-    def _all_rows(self, paths: list[str]) -> DataFrame:
-        schema = f"{TABLE_BY_NAME['title_principals'].ddl}, kept boolean"
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def table(self) -> DataFrame:
-        """The loaded table: kept rows of every committed batch."""
-        spec = TABLE_BY_NAME["title_principals"]
-        return self._all_rows(self._committed()).where("kept").select(*spec.column_names)
-
-    # -------------------------------------------------------------- batch
+            self.process(batch, batch_id)
+        except Exception as exc:
+            self.failure = exc
+            raise
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.commits().where(F.col("batch_id") == batch_id).limit(1).count():
+        """Check and store one batch of (key columns, arrived, credit)."""
+        if self.progress().where(F.col("batch_id") == batch_id).limit(1).count():
+            # stored before a stop; reading it again brings the keys' counts up to date
+            batch.write.format("noop").mode("overwrite").save()
             return
-        text = batch.select([missing_to_null(F.col(c)).alias(c) for c in PRINCIPALS.columns])
-        flags = [(f, parse_field(F.col(f.name), f)[1]) for f in PRINCIPALS.typed_fields]
-        cast_bad = text.agg(*[F.count_if(fl).alias(f.name) for f, fl in flags]).first()
-        if any(cast_bad):
-            raise LoadError(f"batch {batch_id}: fields fail their typed read {cast_bad.asDict()}")
-        spec = TABLE_BY_NAME["title_principals"]
-        built = build("title_principals", _Typed(text))
-        found = {(r.metric, r.column_name): r.value for r in table_metrics(built, spec).collect()}
-        bad = {k: v for k, v in found.items()
-               if v and k[0] in ("nulls", "pk_violation", "enum", "too_long")}
+        path = f"{self.folder}/arrived/{batch_id}-{new_run_id()}"
+        batch.select(*KEY, "credit.*", "arrived").write.parquet(path)
+        arrived = self.spark.read.parquet(path)
+        if arrived.where("arrived > 1").limit(1).count():
+            raise LoadError(f"batch {batch_id}: a (tconst, ordering) arrived more than once in the stream")
+        found = table_metrics(arrived, SPEC).collect()
+        bad = {(r.metric, r.column_name): r.value for r in found if r.value and r.metric in FAILING_METRICS}
         if bad:
             raise LoadError(f"batch {batch_id}: title_principals rules fail {bad}")
-        earlier = self._all_rows(self._committed(before=batch_id)).select("tconst", "ordering")
-        repeats = built.join(earlier, ["tconst", "ordering"], "left_semi").limit(1).count()
-        if repeats:
-            raise LoadError(f"batch {batch_id}: a (tconst, ordering) arrived in an earlier batch")
-        rules = [KeyRule("tconst", self.titles, "tconst"), KeyRule("nconst", self.names, "nconst")]
-        marked, orphan = mark_orphans(conform("title_principals", built), rules)
-        rows = marked.select(*spec.column_names, (~F.col(orphan[0]) & ~F.col(orphan[1])).alias("kept"))
-        path = f"{self.out}/batches/{batch_id}-{new_run_id()}"
-        rows.write.mode("errorifexists").parquet(path)
-        n = self.spark.read.parquet(path).count()
-        (self.spark.createDataFrame([(batch_id, path, n)], COMMIT_SCHEMA).coalesce(1)
-            .write.mode("errorifexists").json(f"{self.out}/_commits/b{batch_id:012d}"))
+        kept = prune_orphans(arrived.drop("arrived"), prune_rules(SPEC.name, self.parents))
+        stored, written = self.warehouse.write_table(SPEC.name, conform(SPEC.name, kept))
+        rows = next(r.value for r in found if r.metric == "rows")
+        write_record(self.spark, f"{self.folder}/batches/{batch_id:012d}", [(batch_id, stored, rows, written)], PROGRESS_SCHEMA)
+
+    def publish(self) -> DataFrame:
+        """Publish the kept rows of every batch as title_principals; other tables stay as they are."""
+        batches = self.progress().orderBy("batch_id").collect()
+        total, written = sum(b.num_rows for b in batches), sum(b.rows_written for b in batches)
+        paths = [b.path for b in batches] or [self.warehouse.write_empty(SPEC.name)]
+        self.warehouse.commit([Entry(SPEC.name, paths, None, None, total, total - written, written)])
+        return self.warehouse.table(SPEC.name)
 
 
 def stream_source(spark: SparkSession, fmt: str, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -127,28 +128,32 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return len(listed) == 1 and listed[0].path.rstrip("/").endswith("/" + path.rstrip("/").rpartition("/")[2])
 
 
-def run_stream_load(spark: SparkSession, source: DataFrame, titles: DataFrame, names: DataFrame,
-                    out_path: str, checkpoint: str) -> PrincipalsStreamLoad:
-    """Consume everything available now, then stop; rerunning resumes from ``checkpoint``."""
-    load = PrincipalsStreamLoad(spark, titles, names, out_path)
-    q = (source.writeStream.foreachBatch(load.process)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def run_stream_load(source: DataFrame, warehouse: Warehouse, parents: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Consume everything available now, then publish; running it again with the same ``folder`` resumes.
+
+    parents: title_basics and name_basics.
+    """
+    load = PrincipalsStreamLoad(warehouse, parents, folder)
+    rest = [c for c in SPEC.column_names if c not in KEY]
+    counted = credits_of(source).groupBy(*KEY).agg(F.count("*").alias("arrived"), F.first(F.struct(*rest)).alias("credit"))
+    query = (counted.writeStream.outputMode("update").foreachBatch(load.take)
+             .option("checkpointLocation", f"{load.folder}/checkpoint").trigger(availableNow=True).start())
     try:
-        q.awaitTermination()
+        query.awaitTermination()
     except StreamingQueryException as exc:
-        raise LoadError(f"streaming load stopped: {exc}") from exc
-    return load
+        raise LoadError(f"streaming load stopped: {load.failure or exc}") from exc
+    return load.publish()
 
 
 def principals_stream_load(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the principals dump into title_principals, pruning against static titles and people."""
-    ws = Workspace.for_snapshot(spark, snapshot_dir, root)
-    ws.snapshot.require_complete()
-    validate_load(ws.snapshot, "title_basics")
-    validate_load(ws.snapshot, "name_basics")
-    fmt, path = ws.snapshot.location("raw_principals")
-    run = ws.work_path("stream")
-    load = run_stream_load(spark, stream_source(spark, fmt, path), build("title_basics", ws.snapshot),
-                           build("name_basics", ws.snapshot), f"{run}/out", f"{run}/checkpoint")
-    return load.table()
+    """Stream the principals dump into title_principals, pruned against static titles and people.
 
+    Progress is kept in the workspace: a later call takes in only the files
+    that have arrived since.
+    """
+    ws = Workspace.for_snapshot(spark, snapshot_dir, root)
+    src = ws.source(*PARENTS)
+    validate_loads(src, list(PARENTS))
+    ws.snapshot.require(["raw_principals"])
+    source = stream_source(spark, *ws.snapshot.location("raw_principals"))
+    return run_stream_load(source, ws.warehouse, {p: build(p, src) for p in PARENTS}, f"{ws.root}/streams/title_principals")
