@@ -8,7 +8,8 @@ place within the bucket after the records of the shard's earlier buckets.
 
 The key and the number of shards alone decide the shard, so one more shard
 takes records only into itself.  Records with a null key share one shard, as
-repeated keys do, but spread over its buckets by their other columns.
+repeated keys do, but spread over its buckets by their other columns.  Null
+texts are records like any other; an empty table gives no shards.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ def shard_of(key: Column, shards: int, seed: int) -> Column:
 
 
 def write_shards(records: DataFrame, key: str, path: str, shards: int, seed: int = 0,
-                 bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                 bucket_bytes: int = BUCKET_BYTES, returned: tuple[Column | str, ...] = ("record",)) -> DataFrame:
     """Write ``records`` in shuffled order below ``path``, a folder per shard, and return them as written.
 
-    Returns ``record`` (a struct of all input columns, whatever their
-    names), shard and slot; slots run from 0 without gaps in each shard.
+    Returns ``returned``, shard and slot; slots run from 0 without gaps in each
+    shard.  ``record`` is a struct of all input columns, whatever their names.
+    Expressions over it are taken before the slots are joined on, so asking
+    for a part of each record spares moving the rest once more.
     """
     spark = records.sparkSession
     packed = records.select(F.struct("*").alias("record"), shard_of(F.col(key), shards, seed).alias("shard"))
@@ -42,7 +45,7 @@ def write_shards(records: DataFrame, key: str, path: str, shards: int, seed: int
     scatter = F.xxhash64(F.lit(seed), *[F.col(f"record.`{f.name}`") for f in records.schema if "map<" not in f.dataType.simpleString()])
     (packed.withColumn("place", scatter)
      .withColumn("bucket", F.pmod("place", F.lit(buckets)).cast("int"))
-     .repartition(shards * buckets, "shard", "bucket")
+     .repartitionById(shards * buckets, F.col("shard") * buckets + F.col("bucket"))
      .sortWithinPartitions("shard", "bucket", "place")
      .groupBy("shard", "bucket").agg(F.collect_list("record").alias("all"))
      .select("shard", "bucket", F.posexplode(F.shuffle("all", seed)).alias("at", "record"))
@@ -51,17 +54,17 @@ def write_shards(records: DataFrame, key: str, path: str, shards: int, seed: int
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = (written.groupBy("shard", "bucket").count()
               .select("shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("begin")))
-    return (written.join(begins, ["shard", "bucket"])
-            .select("record", "shard", (F.col("begin") + F.col("at")).alias("slot")))
+    parts = written.select("shard", "bucket", "at", *returned)
+    return (parts.join(begins, ["shard", "bucket"]).withColumn("slot", F.col("begin") + F.col("at"))
+            .select(*parts.columns[3:], "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents shuffled into eight shards, and the shard each would have among nine."""
     seed, shards = 17, 8
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    placed = write_shards(docs, "doc_id", f"{shared_dir(spark)}/shards-{new_run_id()}", shards, seed)
     text = F.col("record.text")
-    return placed.select(
-        F.col("record.doc_id").alias("doc_id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
-        shard_of(F.col("record.doc_id"), shards + 1, seed).alias("grown_shard"))
+    returned = (F.col("record.doc_id").alias("doc_id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+                F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    placed = write_shards(docs, "doc_id", f"{shared_dir(spark)}/shards-{new_run_id()}", shards, seed, returned=returned)
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), shards + 1, seed))

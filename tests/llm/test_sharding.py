@@ -1,7 +1,8 @@
 import tempfile
+import zlib
 from collections import Counter, defaultdict
 
-from reelhouse.llm.sharding import shard_of, write_shards
+from reelhouse.llm.sharding import document_shards, shard_of, write_shards
 
 
 def shuffled(docs, **options):
@@ -40,3 +41,16 @@ def test_one_more_shard_takes_records_only_into_itself(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert shuffled(docs, shards=3).count() == 0
+
+
+def test_documents_keep_size_and_checksum_in_gapless_slots(spark, data_dir):
+    """The whole query on a small corpus: one row a document, as plain Python measures it."""
+    folder = f"{data_dir}/sf0.001"
+    got = document_shards(spark, folder).collect()
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in got} == {k: (len(t) + 1, zlib.crc32(t)) for k, t in texts.items()}
+    assert len(got) == len(texts) and {r.law for r in got} == {"key"}
+    assert all(r.grown_shard in (r.shard, 8) for r in got) and any(r.grown_shard == 8 for r in got)
+    for shard in range(8):
+        slots = sorted(r.slot for r in got if r.shard == shard)
+        assert slots == list(range(len(slots)))
