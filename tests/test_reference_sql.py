@@ -7,7 +7,7 @@ import tempfile
 import duckdb
 import pytest
 
-from reelhouse.plans import checks, jobs, profiling, publishing
+from reelhouse.plans import checks, database, jobs, profiling, publishing
 from reelhouse.plans import reference_sql as sql
 from reelhouse.streaming.principals import principals_stream_load
 
