@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
 from reelhouse.llm.scratch import saved
-from reelhouse.llm.similarity import Sets, passes, sieve, similar_links
+from reelhouse.llm.similarity import Sets, marks_of, passes, sieve, similar_links
 from reelhouse.llm.textscan import _BASE, _BYTE_VALUES, _INVERSE, mix, powers, slices, utf8
 
 #: Characters in a run: short enough that lines of 50 characters still share 0.8 of their union when one letter differs.
@@ -40,7 +40,8 @@ _VALUE[65:91] = _VALUE[97:123]
 WHITE_SPACE = "\t\n\v\f\r "
 _BLANK = np.zeros(256, bool)
 _BLANK[list(WHITE_SPACE.encode())] = True
-_FACTORS = np.random.default_rng(62).integers(1, 1 << 32, (BANDS * ROWS, 2), dtype=np.uint32) | np.uint32(1)
+#: Odd factors permute the 32-bit numbers; run hashes are well mixed already, so a product is permutation enough.
+_FACTORS = np.random.default_rng(62).integers(1, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
 
 class Lines:
@@ -82,10 +83,9 @@ def band_keys(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     starts = np.concatenate(([0], ends[:-1]))
     h = (hashes >> np.uint64(32)).astype(np.uint32)
     keys = np.zeros((BANDS, len(ends)), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None]
-    for k, (factor, shift) in enumerate(_FACTORS):
-        permuted = h * factor
-        permuted ^= permuted >> np.uint32(15)
-        permuted *= shift
+    permuted = np.empty_like(h)
+    for k, factor in enumerate(_FACTORS):
+        np.multiply(h, factor, out=permuted)
         keys[k % BANDS] = mix(keys[k % BANDS] * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(permuted, starts))
     return keys.T.copy().view(np.int64)
 
@@ -137,10 +137,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     inked = np.flatnonzero((lines.stop > lines.start) & passes(wanted.value, lines.digest))
                     digests, first = np.unique(lines.digest[inked], return_index=True)
                     data = lines.data.tobytes()
-                    stored = [data[a:b] for a, b in zip(lines.start[inked[first]].tolist(), lines.stop[inked[first]].tolist())]
-                    yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(stored, pa.binary())], ["id", "stored"])
-
-        return docs.select("text").mapInArrow(scan, "id bigint, stored binary").groupBy("id").agg(F.first("stored").alias("stored"))
+                    chosen = inked[first]
+                    stored = [data[a:b] for a, b in zip(lines.start[chosen].tolist(), lines.stop[chosen].tolist())]
+                    values, ends = lines.runs(chosen)
+                    yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(stored, pa.binary()), marks_of((values, ends)), pa.array(np.diff(ends, prepend=0))],
+                                                     ["id", "stored", "marks", "size"])
+
+        return (docs.select("text").mapInArrow(scan, "id bigint, stored binary, marks binary, size bigint")
+                .groupBy("id").agg(*(F.first(c).alias(c) for c in ("stored", "marks", "size"))))
 
     roots = components(similar_links(distinct, sets_of, PERCENT, line_sets)).withColumnRenamed("node", "id")
     # the document that keeps its line: the one with the smallest doc_id

@@ -6,6 +6,10 @@ copies fall together here after one comparison for each member.  Only
 buckets that still hold several components are then compared in full, in
 blocks, skipping members already linked.  So no link between two components
 is lost, and no group is expanded into all its pairs.
+
+Sets may come with marks, a small bitmap of their members.  Two sets differ
+in at least as many members as their marks differ in bits, so most unrelated
+sets are told apart for certain before anything larger is moved.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ PAIR_BYTES = 1 << 20
 #: Bits of a number that hold a member's hash; the others number up to 4096 sets, five times the members two blocks have.
 HASH_BITS = np.uint64(52)
 SIEVE_BITS = 1 << 27
+#: Bits in a set's marks.
+MARK_BITS = 512
+#: Pairs of marks compared at once.
+MARK_PAIRS = 1 << 16
 
 
 def sieve(ids: DataFrame) -> bytes:
@@ -78,6 +86,36 @@ def similar(a: Sets, b: Sets, percent: int) -> np.ndarray:
     return 100 * shared >= percent * (sizes_of(both, number) - shared)
 
 
+def marks_of(sets: Sets) -> pa.Array:
+    """For each set a bitmap in which every member sets one bit."""
+    values, ends = sets
+    bits = np.zeros((len(ends), MARK_BITS), bool)
+    bits[np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)), (values % np.uint64(MARK_BITS)).astype(np.int64)] = True
+    return pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
+
+
+def _mark_words(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, MARK_BITS // 64)
+
+
+def may_link(marks_a: np.ndarray, size_a: np.ndarray, marks_b: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """False where two sets surely share less than ``percent`` of their union.
+
+    Linked sets differ in at most (100 - percent) / percent times the members
+    of the smaller one; sizes may be too large, never too small.
+    """
+    differing = np.bitwise_count(marks_a ^ marks_b).sum(axis=1, dtype=np.int64)
+    return percent * differing <= (100 - percent) * np.minimum(size_a, size_b)
+
+
+def _drop_unlike_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = may_link(_mark_words(batch["marks_a"]), batch["size_a"].to_numpy(), _mark_words(batch["marks_b"]), batch["size_b"].to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(good))
+    return run
+
+
 def _confirm(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +151,49 @@ def _link_block(ids: np.ndarray, root: np.ndarray, sets: Sets, percent: int) ->
     return found
 
 
+def _by_block(work: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reads rows sorted by block and hands over whole blocks with the rows at which they begin and end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            block = [rows[c].to_numpy() for c in ("key", "x", "y")]
+            edges = np.concatenate(([0], np.flatnonzero(np.any([c[1:] != c[:-1] for c in block], axis=0)) + 1)) if len(rows) else np.zeros(1, np.int64)
+            if len(edges) > 1:
+                yield from work(rows.slice(0, int(edges[-1])), edges)
+            held = rows.slice(int(edges[-1]))
+        if held is not None and len(held):
+            yield from work(held, np.array([0, len(held)]))
+    return run
+
+
+def _keep_promising(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the members of a block that may be linked with a member of another component."""
+
+    def compare(rows: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+        marks, size, root = _mark_words(rows["marks"]), rows["size"].to_numpy(), rows["root"].to_numpy()
+        # each row meets the later rows of its block
+        later = np.repeat(edges[1:], np.diff(edges)) - np.arange(len(rows)) - 1
+        ends = np.cumsum(later)
+        promising = np.zeros(len(rows), bool)
+        cuts = np.append(np.flatnonzero(np.diff(ends // MARK_PAIRS, prepend=-1)), len(rows))
+        for first, last in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            width = later[first:last]
+            a = np.repeat(np.arange(first, last), width)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(width) - width, width)
+            apart = root[a] != root[b]
+            a, b = a[apart], b[apart]
+            good = may_link(marks[a], size[a], marks[b], size[b], percent)
+            promising[a[good]] = promising[b[good]] = True
+        yield from rows.select(["key", "id", "root", "x", "y"]).filter(pa.array(promising)).combine_chunks().to_batches()
+
+    return _by_block(compare)
+
+
 def _compare_blocks(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Reads rows sorted by block and compares block by block; sets are unpacked for many blocks at once."""
+    """Compares block by block; sets are unpacked for many blocks at once."""
 
     def compare(rows: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
         before = np.append(0, np.cumsum(pc.binary_length(rows["stored"]).to_numpy(), dtype=np.int64))[edges]
@@ -128,19 +207,7 @@ def _compare_blocks(percent: int, unpack: Unpack) -> Callable[[Iterator[pa.Recor
                      for link in _link_block(ids[a:b], root[a:b], (values[ends[a]:ends[b]], ends[a + 1:b + 1] - ends[a]), percent)]
             yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            block = [rows[c].to_numpy() for c in ("key", "x", "y")]
-            edges = np.concatenate(([0], np.flatnonzero(np.any([c[1:] != c[:-1] for c in block], axis=0)) + 1)) if len(rows) else np.zeros(1, np.int64)
-            if len(edges) > 1:
-                yield from compare(rows.slice(0, int(edges[-1])), edges)
-            held = rows.slice(int(edges[-1]))
-        if held is not None and len(held):
-            yield from compare(held, np.array([0, len(held)]))
-    return run
+    return _by_block(compare)
 
 
 def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, unpack: Unpack = hashes) -> DataFrame:
@@ -149,6 +216,8 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     members: id (a digest of the set) and bands (array of bigint).
     sets_of: for a table of ids, their sets as id and ``stored``; it may
     return others too.  unpack turns stored sets into hashes, which may repeat within a set.
+    With ``marks`` (see marks_of) and ``size`` (bigint, at least the set's size) beside
+    them, stored sets are fetched only where the marks leave a link possible.
     """
     # dealt out by key once, for the counts and for the join with them
     buckets = members.select("id", F.explode("bands").alias("key")).repartition("key")
@@ -160,6 +229,11 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     crowded = saved(buckets.join(pivots.hint("shuffle_hash"), "key").select("key", "id", "n", "pivot"), "buckets")
     sets = saved(sets_of(crowded.select("id").distinct()), "sets")
     pairs = crowded.where(F.col("id") != F.col("pivot")).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    marked = "marks" in sets.columns
+    if marked:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("marks").alias(f"marks_{side}"), F.col("size").alias(f"size_{side}")), side)
+        pairs = pairs.select("a", "b", "marks_a", "size_a", "marks_b", "size_b").mapInArrow(_drop_unlike_pairs(percent), "a bigint, b bigint")
     pairs = (pairs.join(sets.select(F.col("id").alias("a"), F.col("stored").alias("set_a")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("stored").alias("set_b")), "b").select("a", "b", "set_a", "set_b"))
     links = saved(pairs.mapInArrow(_confirm(percent, unpack), "a bigint, b bigint"), "confirmed")
@@ -174,6 +248,9 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     rivals = (open_.withColumn("blocks", blocks).withColumn("own", own)
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("key", "id", "root", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y")))
-    more = (rivals.join(sets, "id").repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+    if marked:
+        rivals = (rivals.join(sets.select("id", "marks", "size"), "id").repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+                  .mapInArrow(_keep_promising(percent), "key bigint, id bigint, root bigint, x int, y int"))
+    more = (rivals.join(sets.select("id", "stored"), "id").repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
             .mapInArrow(_compare_blocks(percent, unpack), "a bigint, b bigint"))
     return links.union(saved(more, "confirmed"))
