@@ -106,26 +106,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", document_key())
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 lines = Lines(part.column("text"))
                 inked = np.flatnonzero(lines.stop > lines.start)
-                _, first = np.unique(lines.digest[inked], return_index=True)
-                first = inked[np.sort(first)]
-                keys = band_keys(*lines.runs(first)) if len(first) else np.empty((0, BANDS), np.int64)
-                signed = np.zeros(len(inked), bool)
-                signed[np.searchsorted(inked, first)] = True
                 row = pa.array(lines.row[inked])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(row), part.column("doc").take(row), pa.array(lines.number[inked]), pa.array(lines.digest[inked]),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(signed * BANDS))), pa.int32()), pa.array(keys.ravel()))],
-                    ["doc_id", "doc", "line", "id", "bands"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(row), part.column("doc").take(row), pa.array(lines.number[inked]),
+                                                  pa.array(lines.digest[inked])], ["doc_id", "doc", "line", "id"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                lines = Lines(part.column("text"))
+                inked = np.flatnonzero(lines.stop > lines.start)
+                digests, first = np.unique(lines.digest[inked], return_index=True)
+                keys = band_keys(*lines.runs(inked[first])) if len(first) else np.empty((0, BANDS), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(digests), *(pa.array(k) for k in np.ascontiguousarray(keys.T))], ["id", *bands])
 
-    places = saved(docs.mapInArrow(sign, f"doc_id {kind}, doc bigint, line bigint, id bigint, bands array<bigint>"), "lines")
+    bands = [f"band_{k}" for k in range(BANDS)]
+    places = saved(docs.mapInArrow(place, f"doc_id {kind}, doc bigint, line bigint, id bigint"), "lines")
+    # signatures are many times larger than places: they go straight to the search and are never written as a table.
     # equal lines have equal bands; a minimum for each band, unlike one array, can be kept in a hash table
-    distinct = (places.where("size(bands) > 0").groupBy("id").agg(*(F.min(F.col("bands")[k]).alias(f"band_{k}") for k in range(BANDS)))
-                .select("id", F.array(*(f"band_{k}" for k in range(BANDS))).alias("bands")))
+    signed = docs.select("text").mapInArrow(sign, "id bigint, " + ", ".join(f"{b} bigint" for b in bands))
+    distinct = signed.groupBy("id").agg(*(F.min(b).alias(b) for b in bands)).select("id", F.array(*bands).alias("bands"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = docs.sparkSession.sparkContext.broadcast(sieve(ids))
