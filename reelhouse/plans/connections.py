@@ -47,7 +47,7 @@ def match_add_list(entries: DataFrame, titles: DataFrame, akas: DataFrame, path:
     matched = listed.join(known, same, "left").select(
         *listed.columns, F.coalesce("found", F.lit(0)).cast("bigint").alias("matches"), F.when(F.col("found") == 1, F.col("movie")).alias("tconst"))
     matched.withColumn("list", F.when(F.col("matches") == 1, "watch_list").otherwise("set_aside")).write.partitionBy("list").parquet(path)
-    return entries.sparkSession.read.schema(matched.schema).parquet(path)
+    return entries.sparkSession.read.schema(matched.schema).parquet(path).select(matched.columns)
 
 
 def performer_distances(spark: SparkSession, snapshot_dir: str, root: str | None = None, version: str | None = None,

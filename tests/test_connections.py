@@ -26,6 +26,7 @@ def test_list_is_sorted_out(spark, folder):
     entries = [(1, " the MILL ", 1999), (2, "The Mill", 2005), (3, "The Mill", None), (4, "mill,  the", 1999), (5, "mill, the", 2000), (6, "ÉTÉ", None), (7, "ete", None),
                (8, "Summer", 2001), (9, None, None), (10, "Only a series", 1999), (11, "il mulino", None)]
     out = match_add_list(spark.createDataFrame(entries, "entry_id bigint, entry_title string, entry_year smallint"), titles, akas, folder)
+    assert out.columns == ["entry_id", "entry_title", "entry_year", "matches", "tconst"]
     got = {r.entry_id: (r.matches, r.tconst) for r in out.collect()}
     assert got == {1: (1, "tt1"), 2: (2, None), 3: (3, None), 4: (1, "tt1"), 5: (0, None), 6: (1, "tt4"), 7: (0, None), 8: (0, None), 9: (0, None),
                    10: (0, None), 11: (1, "tt1")}
