@@ -31,6 +31,22 @@ def test_prune_plan_is_equi_join_without_python(ws, table):
     assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_pruning_moves_no_rows_for_few_missing_keys(ws, spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        built = {n: build(n, ws.snapshot) for n in ("title_basics", "name_basics", "title_principals")}
+        plan = _plan(prune_orphans(built["title_principals"], prune_rules("title_principals", built)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
+def test_key_check_groups_nothing_but_the_key(ws):
+    plan = _plan(table_metrics(build("title_principals", ws.snapshot), TABLE_BY_NAME["title_principals"]))
+    grouped = [line for line in plan.split("\n") if "HashAggregate(keys=[tconst" in line]
+    assert grouped and all("functions=[count(1)]" in line or "functions=[partial_count(1)]" in line for line in grouped)
+
+
 def test_checks_read_only_needed_columns(ws):
     plan = _plan(table_metrics(build("title_ratings", ws.snapshot), TABLE_BY_NAME["title_ratings"]))
     assert not any(f in plan for f in FORBIDDEN)
