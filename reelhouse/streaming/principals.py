@@ -2,10 +2,10 @@
 
 Credits are typed and cleaned exactly as the batch load does, checked by the
 same rules and pruned against static title and person keys.  A
-(tconst, ordering) may arrive only once in the whole stream: Spark keeps a
-running count per key as streaming state, so a batch costs in proportion to
-its own rows, however many came before.  The state also holds each credit
-until its key's count is known; on a large stream, use the RocksDB state store.
+(tconst, ordering) may arrive only once in the whole stream: once everything
+available is taken in, and before anything is published, one grouping of all
+keys that ever arrived finds repeats.  So a batch costs in proportion to its
+own rows, and no task holds earlier credits in memory.
 
 Progress is exactly-once without deleting anything: a batch writes its kept
 rows to a fresh folder, then a record naming that folder under its batch id.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.casts import missing_to_null, parse_field
-from reelhouse.operators.integrity import prune_orphans, table_metrics
+from reelhouse.operators.integrity import KEY_METRICS, prune_orphans, table_metrics
 from reelhouse.plans.build import build, conform, prune_rules
 from reelhouse.plans.loads import PARENTS, Workspace
 from reelhouse.plans.model import PRINCIPALS, TABLE_BY_NAME
@@ -32,9 +32,10 @@ from reelhouse.sources.records import read_records, write_record
 from reelhouse.sources.snapshot import file_listing
 from reelhouse.sources.tsv import TSV_OPTIONS, string_schema
 
-PROGRESS_SCHEMA = "batch_id bigint, path string, num_rows bigint, rows_written bigint"
+PROGRESS_SCHEMA = "batch_id bigint, arrived string, path string, num_rows bigint, rows_written bigint"
+#: Bytes of files that the job takes in at once: a batch is spread over all executors and has a fixed cost.
+BATCH_BYTES = 16 << 30
 SPEC = TABLE_BY_NAME["title_principals"]
-KEY = list(SPEC.primary_key)
 
 
 class _Typed:
@@ -81,38 +82,46 @@ class PrincipalsStreamLoad:
             raise
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Check and store one batch of (key columns, arrived, credit)."""
+        """Check and store one batch of credits, as credits_of gives them."""
         if self.progress().where(F.col("batch_id") == batch_id).limit(1).count():
-            # stored before a stop; reading it again brings the keys' counts up to date
-            batch.write.format("noop").mode("overwrite").save()
             return
         path = f"{self.folder}/arrived/{batch_id}-{new_run_id()}"
-        batch.select(*KEY, "credit.*", "arrived").write.parquet(path)
-        arrived = self.spark.read.parquet(path)
-        if arrived.where("arrived > 1").limit(1).count():
-            raise LoadError(f"batch {batch_id}: a (tconst, ordering) arrived more than once in the stream")
-        found = table_metrics(arrived, SPEC).collect()
+        batch.write.parquet(path)
+        arrived = self.spark.read.schema(SPEC.ddl).parquet(path)
+        found = table_metrics(arrived, SPEC, set(FAILING_METRICS) - KEY_METRICS["primary_key"]).collect()
         bad = {(r.metric, r.column_name): r.value for r in found if r.value and r.metric in FAILING_METRICS}
         if bad:
             raise LoadError(f"batch {batch_id}: title_principals rules fail {bad}")
-        kept = prune_orphans(arrived.drop("arrived"), prune_rules(SPEC.name, self.parents))
+        kept = prune_orphans(arrived, prune_rules(SPEC.name, self.parents))
         stored, written = self.warehouse.write_table(SPEC.name, conform(SPEC.name, kept))
         rows = next(r.value for r in found if r.metric == "rows")
-        write_record(self.spark, f"{self.folder}/batches/{batch_id:012d}", [(batch_id, stored, rows, written)], PROGRESS_SCHEMA)
+        write_record(self.spark, f"{self.folder}/batches/{batch_id:012d}", [(batch_id, path, stored, rows, written)], PROGRESS_SCHEMA)
+
+    def require_single_keys(self, paths: list[str]) -> None:
+        """Refuse a stream in which a key arrived twice, also if its rows were pruned."""
+        arrived = self.spark.read.schema(SPEC.ddl).parquet(*paths)
+        found = {r.metric: r.value for r in table_metrics(arrived, SPEC, KEY_METRICS["primary_key"]).collect()}
+        if found["pk_duplicate"]:
+            raise LoadError(f"a (tconst, ordering) arrived more than once in the stream: {found['pk_duplicate']} rows")
+        if found["pk_null"]:
+            raise LoadError(f"{found['pk_null']} rows of the stream lack a part of their key")
 
     def publish(self) -> DataFrame:
         """Publish the kept rows of every batch as title_principals; other tables stay as they are."""
         batches = self.progress().orderBy("batch_id").collect()
+        if batches:
+            self.require_single_keys([b.arrived for b in batches])
         total, written = sum(b.num_rows for b in batches), sum(b.rows_written for b in batches)
         paths = [b.path for b in batches] or [self.warehouse.write_empty(SPEC.name)]
         self.warehouse.commit([Entry(SPEC.name, paths, None, None, total, total - written, written)])
         return self.warehouse.table(SPEC.name)
 
 
-def stream_source(spark: SparkSession, fmt: str, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The principals dump as a stream of text rows, one or more files per batch."""
+def stream_source(spark: SparkSession, fmt: str, path: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The principals dump as a stream of text rows; a batch has one or more files, or as many as fit into the bytes given."""
     schema = string_schema(PRINCIPALS.columns)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     folder, _, name = path.rstrip("/").rpartition("/")
     if _is_file(spark, path):
         # A file source streams folders: take the file's folder, filtered to its name.
@@ -134,9 +143,7 @@ def run_stream_load(source: DataFrame, warehouse: Warehouse, parents: dict[str,
     parents: title_basics and name_basics.
     """
     load = PrincipalsStreamLoad(warehouse, parents, folder)
-    rest = [c for c in SPEC.column_names if c not in KEY]
-    counted = credits_of(source).groupBy(*KEY).agg(F.count("*").alias("arrived"), F.first(F.struct(*rest)).alias("credit"))
-    query = (counted.writeStream.outputMode("update").foreachBatch(load.take)
+    query = (credits_of(source).writeStream.foreachBatch(load.take)
              .option("checkpointLocation", f"{load.folder}/checkpoint").trigger(availableNow=True).start())
     try:
         query.awaitTermination()
@@ -155,5 +162,5 @@ def principals_stream_load(spark: SparkSession, snapshot_dir: str, root: str | N
     src = ws.source(*PARENTS)
     validate_loads(src, list(PARENTS))
     ws.snapshot.require(["raw_principals"])
-    source = stream_source(spark, *ws.snapshot.location("raw_principals"))
-    return run_stream_load(source, ws.warehouse, {p: build(p, src) for p in PARENTS}, f"{ws.root}/streams/title_principals")
+    source = stream_source(spark, *ws.snapshot.location("raw_principals"), max_bytes_per_trigger=BATCH_BYTES)
+    return run_stream_load(source, ws.warehouse, {p: build(p, src) for p in PARENTS}, f"{ws.root}/streams/credits")

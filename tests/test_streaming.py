@@ -84,3 +84,9 @@ def test_job_publishes_what_a_load_publishes_and_resumes(spark, data_dir, root,
     monkeypatch.setattr(principals.PrincipalsStreamLoad, "process", lambda *_: pytest.fail("a batch came twice"))
     principals_stream_load(spark, folder, root)
     assert sorted(map(tuple, Workspace(spark, folder, root).warehouse.table("title_principals").collect()), key=repr) == expected
+
+
+def test_stream_keeps_no_credits_in_state(stream):
+    stream.arrive("a.tsv", "tt1|1|nm1|actor|\\N|\\N")
+    stream.run()
+    assert not os.path.exists(f"{stream.base}/stream/checkpoint/state")
