@@ -1,10 +1,11 @@
 """Document quality by Bradley-Terry ranking.
 
-From labelled documents come pairs of a better and a worse one.  The model
-learns one weight for each feature so that the better document of a pair
-scores higher (logistic loss on the difference of their features).  The
-documents below a quantile of the training scores, the share of poor ones
-among all labelled documents, count as poor.
+All labelled documents that are not held out form pairs of a better and a
+worse one.  The model learns one weight for each feature so that the better
+document of a pair scores higher (logistic loss on the difference of their
+features).  Each step is one pass in which every task sums up the slope and
+curvature of its pairs.  The documents below a quantile of all training scores,
+the share of poor ones among the labelled documents, count as poor.
 
 Features describe the form of the whole text, not its topic: how often each
 kind of character follows each other kind, and how often words and lines
@@ -20,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.labels import held_out, training_sample
+from reelhouse.llm.labels import held_out
+from reelhouse.llm.scratch import saved
 from reelhouse.llm.textscan import Alphabet, slices, utf8, words
 
-#: The fit uses at most this many documents of either label, none longer than LONGEST bytes.
-SAMPLE_ROWS = 2000
-LONGEST = 20_000
-PAIRS = 40_000
-STEPS = 300
+#: Every document of the rarer label in a task's rows is compared with at least so many others.
+PARTNERS = 2
+STEPS = 12
+RIDGE = 1e-4
+#: Equal parts of the scores near the quantile, among which the widest gap is looked for.
+BINS = 10_000
 #: The border lies in the widest gap between scores this close to the quantile.
 TOLERANCE = 0.02
 
@@ -63,43 +66,73 @@ def features(part: pa.RecordBatch) -> np.ndarray:
     return out
 
 
-def rank_by_pairs(x: np.ndarray, label: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Weights under which the rows labelled 1 outscore those labelled 0, by full-batch Adam."""
-    rng = np.random.default_rng(seed)
-    better, worse = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-    w = np.zeros(x.shape[1])
+def differences(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Better minus worse rows; every row takes part, the rarer label's several times."""
+    better, worse = x[label == 1], x[label == 0]
     if not len(better) or not len(worse):
-        return w
-    difference = x[rng.choice(better, PAIRS)] - x[rng.choice(worse, PAIRS)]
-    mean, square = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, STEPS + 1):
-        loses = 1 / (1 + np.exp(np.clip(difference @ w, -50, 50)))
-        slope = -(loses @ difference) / len(difference) + 1e-4 * w
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        w -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
-    return w
+        return np.zeros((0, x.shape[1]))
+    k = np.arange(max(len(better), len(worse)))
+    return np.concatenate([better[(k + turn) % len(better)] - worse[k % len(worse)] for turn in range(PARTNERS)])
+
+
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """label and features (32-bit numbers as bytes) of every labelled document that is not held out."""
+    marked = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
+    # features are taken before the join, so no text is shuffled
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                rows = [x.tobytes() for x in features(part).astype(np.float32)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "x"])
+
+    described = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, x binary")
+    # dealt out by chance, so that both labels meet in every task
+    return described.join(marked, "doc_id").select("label", "x", F.xxhash64("doc_id").alias("draw")).hint("rebalance", F.col("draw")).select("label", "x")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Weights, and the score at the quantile that parts poor documents from good ones."""
-    sample = training_sample(docs, labels, "quality", SAMPLE_ROWS, LONGEST)
-    table = sample.mapInArrow(lambda batches: (
-        pa.RecordBatch.from_arrays([p.column("label"), pa.array(list(features(p)), pa.list_(pa.float64()))], ["label", "x"])
-        for b in batches for p in slices(b, "text")), "label int, x array<double>").toArrow()
-    if not len(table):
-        return np.zeros(KINDS * KINDS + 3), 0.0
-    x, label = np.array(table["x"].to_pylist()), table["label"].to_numpy()
-    weights = rank_by_pairs(x, label)
-    counts = {r.quality: r["count"] for r in labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).groupBy("quality").count().collect()}
-    poor = counts.get(0, 0) / max(1, sum(counts.values()))
-    scores = x @ weights
-    # the sample holds both labels in other shares than the corpus, so its rows carry weights
-    weight = np.where(label == 0, poor / max(1, (label == 0).sum()), (1 - poor) / max(1, (label == 1).sum()))
-    order = np.argsort(scores)
-    share, ranked = np.cumsum(weight[order]) / weight.sum(), scores[order]
-    near = np.flatnonzero(np.abs(share[:-1] - poor) <= TOLERANCE) if len(ranked) > 1 else np.empty(0, np.int64)
-    at = near[np.diff(ranked)[near].argmax()] if len(near) else min(np.searchsorted(share, poor), len(ranked) - 1)
-    return weights, float(ranked[at:at + 2].mean())
+    table = saved(labelled_features(docs, labels), "quality-features")
+    size = KINDS * KINDS + 3
+    weights = np.zeros(size)
+
+    def rows_of(batch: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(batch.column("x").to_pylist()), np.float32).reshape(-1, size).astype(np.float64)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + size + size * size)
+        for batch in batches:
+            d = differences(rows_of(batch), batch.column("label").to_numpy())
+            loses = 1 / (1 + np.exp(np.clip(d @ weights, -50, 50)))
+            total += np.concatenate(([len(d)], d.T @ loses, ((d * (loses * (1 - loses))[:, None]).T @ d).ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["k", "v"])
+
+    for _ in range(STEPS):
+        found = table.mapInArrow(sums, "k bigint, v double").groupBy("k").agg(F.sum("v").alias("v")).toArrow().sort_by("k")["v"].to_numpy()
+        if not len(found) or not found[0]:
+            return weights, 0.0
+        slope, curve = found[1:size + 1] / found[0] - RIDGE * weights, found[size + 1:].reshape(size, size) / found[0]
+        weights = weights + np.linalg.solve(curve + RIDGE * np.eye(size), slope)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows_of(batch) @ weights)], ["label", "score"])
+
+    return weights, border_of(table.mapInArrow(score, "label int, score double"))
+
+
+def border_of(scored: DataFrame) -> float:
+    """The middle of the widest gap between scores near the quantile that is the share of label 0."""
+    poor = scored.agg(F.avg(1 - F.col("label"))).first()[0]
+    near = [min(1.0, max(0.0, poor + t)) for t in (-TOLERANCE, TOLERANCE)]
+    low, high = scored.agg(F.percentile_approx("score", near, 10_000)).first()[0]
+    place = F.floor((F.col("score") - low) / max(high - low, 1e-300) * BINS)
+    bins = (scored.where(F.col("score").between(low, high)).groupBy(place.alias("bin"))
+            .agg(F.min("score").alias("least"), F.max("score").alias("most")).orderBy("bin").collect())
+    gaps = [(b.least - a.most, (a.most + b.least) / 2) for a, b in zip(bins, bins[1:])]
+    return float(max(gaps)[1]) if gaps else float(low)
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:

@@ -47,3 +47,12 @@ def test_without_labels_or_documents(labelled, fit, score):
     docs, labels = labelled
     model = fit(docs, labels.limit(0))
     assert score(docs.limit(20), model).count() == 20 and score(docs.limit(0), model).count() == 0
+
+
+def test_quality_learns_from_long_documents(spark):
+    """Made-up texts: every poor one is long, so a fit that leaves long texts out sees no poor one."""
+    texts = [(k, "A calm sentence about the sea. " * (k % 5 + 3), 1) if k % 2 else (k, "## buy || now!! $$ " * (1200 + k), 0) for k in range(60)]
+    docs = spark.createDataFrame([t[:2] for t in texts], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, label) for k, _, label in texts], "doc_id bigint, quality int")
+    got = {r.doc_id: r.score >= 0.5 for r in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert got == {k: label == 1 for k, _, label in texts}
