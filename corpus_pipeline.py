@@ -56,7 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode_and_decode(docs, vocabulary)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -206,41 +206,49 @@ def _ship(spark: SparkSession, vocabulary: str) -> str:
     return os.path.basename(vocabulary)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], file: str, key: str, text: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(file)
+    for batch in batches:
+        for part in slices(batch, text):
+            codes = encoder.encode(part.column(text).to_pylist())
+            ends = np.cumsum([0, *map(len, codes)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column(key), ids], [key, "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[pa.RecordBatch]:
+    words = _encoder(file).vocabulary
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            texts = [words.decode(ids.values.to_numpy()).tobytes().decode("utf-8", "replace") if ids.is_valid else "" for ids in part.column("ids")]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+
+
 def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every text: the key column and ``ids`` (array of int), one row per row of ``docs``."""
     file = _ship(docs.sparkSession, vocabulary)
     frame = docs.select(key, text)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(file)
-        for batch in batches:
-            for part in slices(batch, text):
-                codes = encoder.encode(part.column(text).to_pylist())
-                ends = np.cumsum([0, *map(len, codes)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(key), ids], [key, "ids"])
-
-    return frame.mapInArrow(run, f"`{key}` {frame.schema[key].dataType.simpleString()}, ids array<int>")
+    return frame.mapInArrow(lambda batches: _encoded(batches, file, key, text), f"`{key}` {frame.schema[key].dataType.simpleString()}, ids array<int>")
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``text``, the text that ``ids`` stand for; bytes that are no UTF-8 become U+FFFD."""
     file = _ship(tokens.sparkSession, vocabulary)
+    return tokens.mapInArrow(lambda batches: _decoded(batches, file), ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema) + ", text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _encoder(file).vocabulary
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                texts = [words.decode(ids.values.to_numpy()).tobytes().decode("utf-8", "replace") if ids.is_valid else "" for ids in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
-    return tokens.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema) + ", text string")
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id, ``ids`` and the ``text`` they stand for: encode, then decode, in one Python process a task, which holds the vocabulary once."""
+    file = _ship(docs.sparkSession, vocabulary)
+    frame = docs.select("doc_id", "text")
+    return frame.mapInArrow(lambda batches: _decoded(_encoded(batches, file, "doc_id", "text"), file),
+                            f"doc_id {frame.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode and decode all texts; number of tokens and SHA-256 of the ids and of the decoded text."""
-    both = decode(encode(docs, vocabulary), vocabulary)
+    both = encode_and_decode(docs, vocabulary)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelhouse.llm.bpe import Encoder, Vocabulary, decode, encode
+from reelhouse.llm.bpe import Encoder, Vocabulary, decode, encode, encode_and_decode
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -67,3 +67,12 @@ def test_frames_with_nulls_repeats_and_clashing_columns(spark, library):
     hello = library.encode("hello world").ids
     assert out == sorted([(1, hello, "hello world"), (1, hello, "hello world"), (None, [], ""), (2, [], "")], key=repr)
     assert encode(docs.limit(0), FILE).count() == 0
+
+
+def test_both_ways_share_one_python_process(spark, capsys):
+    docs = spark.createDataFrame([(1, "hello world"), (1, "hello world"), (None, None), (2, "")], "doc_id bigint, text string")
+    both = encode_and_decode(docs, FILE)
+    assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, decode(encode(docs, FILE), FILE).collect()), key=repr)
+    capsys.readouterr()
+    both.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
