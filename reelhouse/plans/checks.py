@@ -9,13 +9,14 @@ table.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.integrity import KeyRule, check_columns as columns_diff
-from reelhouse.operators.integrity import enum_bad_values, missing_keys, orphan_rows, prune_orphans
+from reelhouse.operators.integrity import counted_missing_keys, enum_bad_values, missing_keys, orphan_rows, prune_orphans
 from reelhouse.plans.build import build, conform, prune_rules
 from reelhouse.plans.loads import Workspace
 from reelhouse.plans.model import FOREIGN_KEYS, TABLE_SOURCES, TABLES, foreign_keys_of
@@ -108,30 +109,28 @@ def check_max_lengths(spark: SparkSession, snapshot_dir: str, root: str | None =
 def check_foreign_keys(spark: SparkSession, snapshot_dir: str, root: str | None = None) -> DataFrame:
     """Orphan rows of each foreign key before pruning and in the rows a load keeps.
 
-    Both are counted the same way, the second on the pruned rows, so a
-    faulty prune shows: keys that prune keep no orphans, keys that fail a
-    load keep theirs.  The counts run as concurrent jobs.
+    The keys without a parent are found once: their rows are the orphans
+    before, and they are what pruning removes.  The kept rows are then matched
+    with the parents anew, so a faulty prune shows: keys that prune keep no
+    orphans, keys that fail a load keep theirs.  Tables are checked side by side.
     """
     src = _typed(spark, snapshot_dir, root)
     parents = {n: build(n, src) for n in ("title_basics", "name_basics")}
-    frames = []
-    for child in dict.fromkeys(fk.child_table for fk in FOREIGN_KEYS):
+
+    def counted(child: str) -> list[tuple]:
         fks = foreign_keys_of(child)
         rules = [KeyRule(fk.child_column, parents[fk.parent_table], fk.parent_column) for fk in fks]
         rows = build(child, src)
-        kept = prune_orphans(rows, prune_rules(child, parents))
-        for stage, df in (("before", rows), ("after", kept)):
-            stack = ", ".join(f"'{fk.child_column}', '{fk.parent_table}', '{fk.on_orphan}', orphans{i}"
-                              for i, fk in enumerate(fks))
-            frames.append(orphan_rows(df, rules).selectExpr(
-                f"'{child}' AS child_table", f"'{stage}' AS stage",
-                f"stack({len(fks)}, {stack}) AS (child_column, parent_table, on_orphan, orphans)"))
+        absent = {rule.column: counted_missing_keys(rows, rule) for rule in rules}
+        before = [absent[rule.column].agg(F.coalesce(F.sum("orphans"), F.lit(0))).first()[0] for rule in rules]
+        kept = prune_orphans(rows, [replace(rule, absent=absent[rule.column]) for rule in prune_rules(child, parents)])
+        after = orphan_rows(kept, rules).first()
+        return [(child, fk.child_column, fk.parent_table, fk.on_orphan, *n) for fk, *n in zip(fks, before, after)]
+
     with ThreadPoolExecutor(max_workers=8) as pool:
-        parts = list(pool.map(lambda f: f.collect(), frames))
-    counts = spark.createDataFrame([r for rows in parts for r in rows], frames[0].schema)
-    out = counts.groupBy("child_table", "child_column", "parent_table", "on_orphan").agg(
-        F.sum(F.when(F.col("stage") == "before", F.col("orphans"))).alias("orphans_before"),
-        F.sum(F.when(F.col("stage") == "after", F.col("orphans"))).alias("orphans_after"))
+        parts = list(pool.map(counted, dict.fromkeys(fk.child_table for fk in FOREIGN_KEYS)))
+    out = spark.createDataFrame([r for rows in parts for r in rows], "child_table string, child_column string, parent_table string, "
+                                "on_orphan string, orphans_before bigint, orphans_after bigint")
     pairs = [(fk.child_table, fk.child_column) for fk in FOREIGN_KEYS]
     return _order(out, pairs, ["child_table", "child_column"])
 

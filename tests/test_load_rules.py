@@ -68,3 +68,13 @@ def test_named_version_is_parsed_once(spark, root, monkeypatch):
     assert files and all("/staged/2027-01-09/raw_akas-" in f for f in files)
     with pytest.raises(pytest.fail.Exception):
         load_table(Workspace(spark, folder, root), "title_akas")
+
+
+def test_foreign_key_check_finds_missing_keys_once(spark, root, monkeypatch):
+    def again(*args):
+        raise AssertionError("keys without a parent are looked for a second time")
+
+    monkeypatch.setattr("reelhouse.operators.integrity.missing_keys", again)
+    found = checks.check_foreign_keys(spark, _snapshot({"title.episode": ["tt4|tt999|1|1", "tt3|tt999|1|2"]}), root)
+    row, = found.where("child_column = 'parent_tconst'").collect()
+    assert (row.orphans_before, row.orphans_after) == (3, 0)
