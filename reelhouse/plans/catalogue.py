@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.normalize import filter_not_null
 from reelhouse.plans.loads import Workspace, loaded_rows
 from reelhouse.plans.validation import validate_loads
+from reelhouse.session import dealt_out
 
 PERFORMERS = ("actor", "actress")
 
@@ -61,11 +62,13 @@ def title_principals_by_person(spark: SparkSession, snapshot_dir: str, root: str
 
     Credits are counted per person and title first, which spreads a person
     with very many over all tasks; each task then adds one row per person.
+    No task holds more than its share of the credits.
     """
     credits, names = _tables(spark, snapshot_dir, root, version, "title_principals", "name_basics")
-    per_title = filter_not_null(credits, "nconst").groupBy("nconst", "tconst").agg(F.count("*").alias("credits"))
+    credited = filter_not_null(credits, "nconst").select("nconst", "tconst")
+    per_title = dealt_out(credited, "nconst", "tconst").groupBy("nconst", "tconst").agg(F.count("*").alias("credits"))
     per_person = per_title.groupBy("nconst").agg(F.sum("credits").alias("credits"), F.count("*").alias("titles"))
-    return per_person.join(names, "nconst", "left").select("nconst", "primary_name", "credits", "titles")
+    return per_person.join(dealt_out(names, "nconst"), "nconst", "left").select("nconst", "primary_name", "credits", "titles")
 
 
 def season_ratings(spark: SparkSession, snapshot_dir: str, root: str | None = None, version: str | None = None) -> DataFrame:

@@ -32,6 +32,18 @@ def root():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins shuffle both sides, as they do for tables too large to be sent to every task."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {n: spark.conf.get(n, None) for n in names}
+    for n in names:
+        spark.conf.set(n, "-1")
+    yield
+    for n, value in before.items():
+        spark.conf.unset(n) if value is None else spark.conf.set(n, value)
+
+
 HEADERS = {
     "title.basics": "tconst titleType primaryTitle originalTitle isAdult startYear endYear runtimeMinutes genres",
     "name.basics": "nconst primaryName birthYear deathYear primaryProfession knownForTitles",

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.plans import catalogue
 from tests.conftest import GOLDEN, write_snapshot
@@ -81,6 +82,13 @@ def test_title_principals_by_person(spark, plain, root):
     assert got == sorted((p, plain.names[p], len(t), len(set(t))) for p, t in expected.items())
 
 
+def test_credited_people_are_spread_over_all_tasks(spark, no_broadcasts, plain, root):
+    """A task's memory must not grow with all credits, however well their keys compress."""
+    found = catalogue.title_principals_by_person(spark, plain.folder, root)
+    tasks = found.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_season_ratings(spark, plain, root):
     expected = defaultdict(list)
     for t, parent, season, _ in plain.episodes:

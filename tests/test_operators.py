@@ -167,3 +167,12 @@ def test_prune_matches_brute_force(spark, keys, parent_keys):
     kept_ids = sorted(r.v for r in kept.collect())
     assert kept_ids == [i for i, k in enumerate(keys) if not got[i]]
     assert sorted(r.v for r in prune_orphans(kept, [KeyRule("k", parent, "k")]).collect()) == kept_ids
+
+
+def test_keys_are_spread_over_all_tasks(spark, no_broadcasts):
+    """However well keys compress, adaptive execution must not merge them into a few tasks."""
+    child = spark.range(400).select(F.concat(F.lit("tt"), "id").alias("k"))
+    absent = missing_keys(child, "k", child.where("id % 2 = 0"), "k")
+    rows = absent.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in rows) == 200
+    assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
