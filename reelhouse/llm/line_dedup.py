@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
 from reelhouse.llm.scratch import saved
-from reelhouse.llm.similarity import Sets, marks_of, passes, sieve, similar_links
+from reelhouse.llm.similarity import Sets, deal_keys, links_in, marks_of, passes, shared_buckets, sieve
 from reelhouse.llm.textscan import _BASE, _BYTE_VALUES, _INVERSE, mix, powers, slices, utf8
 
 #: Characters in a run: short enough that lines of 50 characters still share 0.8 of their union when one letter differs.
@@ -33,7 +33,7 @@ RUN = 5
 #: Unrelated lines share many short runs; with fewer values in a band most of them would meet.
 BANDS, ROWS = 18, 5
 PERCENT = 80
-SLICE = 1 << 18
+SLICE = 1 << 17
 _VALUE = _BYTE_VALUES.copy()
 _VALUE[65:91] = _VALUE[97:123]
 #: A line or text of nothing else is blank.
@@ -115,21 +115,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(row), part.column("doc").take(row), pa.array(lines.number[inked]),
                                                   pa.array(lines.digest[inked])], ["doc_id", "doc", "line", "id"])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 lines = Lines(part.column("text"))
                 inked = np.flatnonzero(lines.stop > lines.start)
                 digests, first = np.unique(lines.digest[inked], return_index=True)
-                keys = band_keys(*lines.runs(inked[first])) if len(first) else np.empty((0, BANDS), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(digests), *(pa.array(k) for k in np.ascontiguousarray(keys.T))], ["id", *bands])
+                yield digests, band_keys(*lines.runs(inked[first])) if len(first) else np.empty((0, BANDS), np.int64)
 
-    bands = [f"band_{k}" for k in range(BANDS)]
     places = saved(docs.mapInArrow(place, f"doc_id {kind}, doc bigint, line bigint, id bigint"), "lines")
-    # signatures are many times larger than places: they go straight to the search and are never written as a table.
-    # equal lines have equal bands; a minimum for each band, unlike one array, can be kept in a hash table
-    signed = docs.select("text").mapInArrow(sign, "id bigint, " + ", ".join(f"{b} bigint" for b in bands))
-    distinct = signed.groupBy("id").agg(*(F.min(b).alias(b) for b in bands)).select("id", F.array(*bands).alias("bands"))
+    # signatures are many times larger than places: they travel packed and are never written as a table
+    met = shared_buckets(docs.select("text").mapInArrow(lambda batches: deal_keys(sign(batches)), "group int, keys binary, ids binary"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = docs.sparkSession.sparkContext.broadcast(sieve(ids))
@@ -150,7 +146,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return (docs.select("text").mapInArrow(scan, "id bigint, stored binary, marks binary, size bigint")
                 .groupBy("id").agg(*(F.first(c).alias(c) for c in ("stored", "marks", "size"))))
 
-    roots = components(similar_links(distinct, sets_of, PERCENT, line_sets)).withColumnRenamed("node", "id")
+    roots = components(links_in(met, sets_of, PERCENT, line_sets)).withColumnRenamed("node", "id")
     # the document that keeps its line: the one with the smallest doc_id
     keeper = F.coalesce(F.min_by("doc", "doc_id"), F.min("doc")).alias("doc")
     # a line that occurs once and resembles no other needs no further look
